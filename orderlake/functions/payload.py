@@ -68,14 +68,25 @@ def text_value(v: Column) -> Column:
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit("string"))
 
 
-def int_field(item: Column, field: str, sql_type: str = "int") -> Column:
-    """``item.field`` when it is a JSON integer that fits ``sql_type``, else null."""
-    v = F.call_function("variant_get", item, F.lit(f"$.{field}"))
+def int_value(v: Column, sql_type: str = "int") -> Column:
+    """The value when it is a JSON integer that fits ``sql_type``, else null."""
     return F.when(
         F.call_function("schema_of_variant", v) == F.lit("BIGINT"),
         F.call_function("try_variant_get", v, F.lit("$"), F.lit(sql_type)))
 
 
+def number_value(v: Column) -> Column:
+    """The value as double when it is a JSON number (integer or not), else null."""
+    kind = F.call_function("schema_of_variant", v)
+    return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
+                  F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
+
+
+def int_field(item: Column, field: str, sql_type: str = "int") -> Column:
+    """``item.field`` when it is a JSON integer that fits ``sql_type``, else null."""
+    return int_value(F.call_function("variant_get", item, F.lit(f"$.{field}")), sql_type)
+
+
 def variant_list(v: Column) -> Column:
     """The value as ``array<variant>`` when it is a JSON list, else null."""
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>"))

@@ -325,3 +325,260 @@ def report(name: str, base: str) -> pd.DataFrame:
                 out.append(dict(node=node, kind=kind, component=comp, component_size=len(members)))
         return pd.DataFrame(out)
     raise KeyError(name)
+
+
+# ---------------------------------------------------------------- landing
+
+def split_body(body: str) -> list[str]:
+    """Top-level objects and a trailing fragment of a back-to-back JSON body."""
+    out, i, n = [], 0, len(body)
+    ws = " \t\n\r"
+    while i < n:
+        while i < n and body[i] in ws:
+            i += 1
+        if i >= n:
+            break
+        start, depth, in_str, esc = i, 0, False, False
+        while i < n:
+            ch = body[i]
+            if in_str:
+                if esc:
+                    esc = False
+                elif ch == "\\":
+                    esc = True
+                elif ch == '"':
+                    in_str = False
+            elif ch == '"':
+                in_str = True
+            elif ch in "{[":
+                depth += 1
+            elif ch in "}]":
+                depth -= 1
+                if depth == 0:
+                    i += 1
+                    break
+            i += 1
+        out.append(body[start:i].strip(ws))
+    return [o for o in out if o]
+
+
+def _obj(raw):
+    try:
+        o = json.loads(raw)
+    except ValueError:
+        return None
+    return o if isinstance(o, dict) else None
+
+
+def _kb(n):
+    if n is None or pd.isna(n):
+        return None
+    n = int(n)
+    frac = f"{n % 1000:03d}".rstrip("0") or "0"
+    return f"{n // 1000}.{frac}"
+
+
+def _num(v):
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
+def _naive(t):
+    t = pd.Timestamp(t)
+    return t.tz_convert(None) if t.tzinfo else t
+
+
+def landing_fragments(base: str):
+    lo = pd.read_parquet(f"{base}/landing_objects.parquet")
+    for r in lo.itertuples(index=False):
+        if not r.object_key.startswith("orders/"):
+            continue
+        for i, raw in enumerate(split_body(r.body), 1):
+            yield r, i, raw, _obj(raw)
+
+
+def staging_lines(base: str, lo=INT_MIN, hi=INT_MAX):
+    out = []
+    for r, i, raw, o in landing_fragments(base):
+        if o is None or not _json_int(o.get("order_value"), lo, hi):
+            continue
+        prods = o.get("products")
+        if not isinstance(prods, list):
+            continue
+        if not all(isinstance(p, dict) and _json_int(p.get("product_price"), lo, hi) and _json_int(p.get("product_qty"), lo, hi) for p in prods):
+            continue
+        ts = parse_ts(_str(o, "order_purchase_timestamp"))
+        for p in prods:
+            out.append(dict(order_id=_str(o, "order_id"), customer_id=_str(o, "customer_id"), seller_id=_str(o, "seller_id"),
+                            product_code=p.get("product_code"), product_name=p.get("product_name"),
+                            product_price=p["product_price"], product_qty=p["product_qty"], order_value=o["order_value"],
+                            order_purchase_timestamp=_str(o, "order_purchase_timestamp"),
+                            order_purchase_year=ts.year if ts else None, order_purchase_month=ts.month if ts else None,
+                            order_purchase_day=ts.day if ts else None, order_purchase_hour=ts.hour if ts else None))
+    return pd.DataFrame(out)
+
+
+def landing_report(name: str, base: str) -> pd.DataFrame:
+    import collections
+    if name == "split_landing_objects":
+        return pd.DataFrame([dict(object_key=r.object_key, position=i, raw=raw, ok=o is not None,
+                                  order_id=_str(o, "order_id")) for r, i, raw, o in landing_fragments(base)])
+    if name == "staging_hourly_revenue":
+        l = staging_lines(base)
+        keys = ["order_purchase_year", "order_purchase_month", "order_purchase_day", "order_purchase_hour"]
+        l["rev"] = l.product_price * l.product_qty
+        l[keys] = l[keys].fillna(-1)
+        g = l.groupby(keys).agg(lines=("order_id", "size"), orders=("order_id", "nunique"), units=("product_qty", "sum"),
+                                revenue=("rev", "sum")).reset_index()
+        for k in keys:
+            g[k] = g[k].map(lambda v: None if v == -1 else int(v))
+        return g
+    if name == "late_staging_lines":
+        acc = collections.defaultdict(lambda: [0, 0, None])
+        for r, i, raw, o in landing_fragments(base):
+            if o is None:
+                continue
+            ts = parse_ts(_str(o, "order_purchase_timestamp"))
+            if ts is None:
+                continue
+            hour = ts.replace(minute=0, second=0, microsecond=0)
+            delay = _naive(r.last_modified) - (hour + dt.timedelta(hours=1))
+            if delay > dt.timedelta(hours=1):
+                a = acc[hour]
+                a[0] += 1
+                a[1] += len(o["products"]) if isinstance(o.get("products"), list) else 0
+                h = int(delay.total_seconds() // 3600)
+                a[2] = h if a[2] is None else max(a[2], h)
+        return pd.DataFrame([dict(purchase_hour=h, late_objects=a[0], late_lines=a[1], max_delay_hours=a[2]) for h, a in acc.items()])
+    if name == "landing_current_orders":
+        best, count = {}, collections.Counter()
+        for r, i, raw, o in landing_fragments(base):
+            oid = _str(o, "order_id")
+            if o is None or oid is None:
+                continue
+            count[oid] += 1
+            k = (_naive(r.last_modified), i)
+            if oid not in best or k > best[oid][0]:
+                prods = o.get("products")
+                best[oid] = (k, dict(order_id=oid, object_key=r.object_key, position=i, customer_id=_str(o, "customer_id"),
+                                     seller_id=_str(o, "seller_id"), order_purchase_timestamp=_str(o, "order_purchase_timestamp"),
+                                     n_products=len(prods) if isinstance(prods, list) else None,
+                                     stored_value=_num(o.get("order_value"))))
+        return pd.DataFrame([dict(v, versions=count[k]) for k, (_, v) in best.items()])
+    if name == "landing_value_mismatches":
+        out = []
+        for r, i, raw, o in landing_fragments(base):
+            if o is None or _num(o.get("order_value")) is None or not isinstance(o.get("products"), list):
+                continue
+            prods = o["products"]
+            if not all(isinstance(p, dict) and _num(p.get("product_price")) is not None and _num(p.get("product_qty")) is not None for p in prods):
+                continue
+            comp = 0.0
+            for p in prods:
+                comp += _num(p["product_price"]) * _num(p["product_qty"])
+            if _num(o["order_value"]) != comp:
+                out.append(dict(object_key=r.object_key, position=i, order_id=_str(o, "order_id"),
+                                stored_value=_num(o["order_value"]), computed_value=comp))
+        return pd.DataFrame(out, columns=["object_key", "position", "order_id", "stored_value", "computed_value"])
+    if name == "landing_failure_records":
+        lo = pd.read_parquet(f"{base}/landing_objects.parquet")
+        out = []
+        for r in lo.itertuples(index=False):
+            if not r.object_key.startswith("order-errors/"):
+                continue
+            for i, line in enumerate(r.body.split("\n"), 1):
+                o = _obj(line)
+                if o is None:
+                    continue
+                rd = o.get("rawData")
+                txt = None
+                if isinstance(rd, str) and _B64.fullmatch(rd):
+                    try:
+                        txt = base64.b64decode(rd).decode("utf-8")
+                    except UnicodeDecodeError:
+                        txt = None
+                out.append(dict(object_key=r.object_key, position=i, error_code=o.get("errorCode"),
+                                error_message=o.get("errorMessage"), attempts=o.get("attemptsMade"), raw_data=rd, raw_text=txt))
+        return pd.DataFrame(out)
+    if name == "landing_file_size_profile":
+        lo = pd.read_parquet(f"{base}/landing_objects.parquet")
+        fam = lo.object_key.map(lambda k: "orders" if k.startswith("orders/") else "order-errors" if k.startswith("order-errors/") else "other")
+        g = lo.assign(key_family=fam).groupby("key_family").size_bytes
+        return pd.DataFrame(dict(objects=g.size(), total_bytes=g.sum(), empty_objects=g.apply(lambda s: (s == 0).sum()),
+                                 under_1kb=g.apply(lambda s: (s < 1000).sum()), max_bytes=g.max(), avg_bytes=g.mean())).reset_index()
+    notes = pd.read_parquet(f"{base}/bucket_notifications.parquet")
+    items = []
+    for r in notes.sort_values("received_at").drop_duplicates("message_id").itertuples(index=False):
+        o = _obj(r.body)
+        recs = o.get("Records") if o else None
+        if not isinstance(recs, list):
+            continue
+        for i, it in enumerate(recs, 1):
+            s3 = (it or {}).get("s3") or {}
+            obj = s3.get("object") or {}
+            items.append(dict(message_id=r.message_id, received_at=_naive(r.received_at), position=i, event_name=it.get("eventName"),
+                              bucket_name=(s3.get("bucket") or {}).get("name"), object_key=obj.get("key"),
+                              size_bytes=obj.get("size"), etag=obj.get("eTag")))
+    items = pd.DataFrame(items)
+    lo = pd.read_parquet(f"{base}/landing_objects.parquet")
+    audit = pd.read_parquet(f"{base}/file_audit.parquet")
+    if name == "unnest_notifications":
+        return items.drop(columns=["received_at"])
+    if name == "audit_landing":
+        it = items[items.object_key.notna()].sort_values(["received_at", "position"])
+        latest = it.groupby("object_key").tail(1)
+        new = pd.DataFrame(dict(file_name=latest.object_key, file_etag=latest.etag, file_size=latest.size_bytes.map(_kb),
+                                pipeline_layer="landing_area"))
+        old = audit[~audit.file_name.isin(set(new.file_name))]
+        return pd.concat([old, new])
+    if name == "audit_from_object_listing":
+        return pd.DataFrame(dict(file_name=lo.object_key, file_etag=lo.etag, file_size=lo.size_bytes.map(_kb),
+                                 pipeline_layer="landing_area"))
+    if name == "audit_coverage_gaps":
+        names = set(audit.file_name)
+        keys = set(lo.object_key)
+        a = lo[~lo.object_key.isin(names)]
+        b = audit[(audit.pipeline_layer == "landing_area") & ~audit.file_name.isin(keys)]
+        return pd.concat([pd.DataFrame(dict(file_name=a.object_key, gap="not_audited", size_bytes=a.size_bytes)),
+                          pd.DataFrame(dict(file_name=b.file_name, gap="no_object", size_bytes=None))])
+    if name == "audit_mismatches":
+        m = lo.merge(audit, left_on="object_key", right_on="file_name")
+        m["object_size"] = m.size_bytes.map(_kb)
+        m = m[(m.file_etag != m.etag) | (m.file_size != m.object_size)]
+        return pd.DataFrame(dict(file_name=m.file_name, recorded_etag=m.file_etag, object_etag=m.etag,
+                                 recorded_size=m.file_size, object_size=m.object_size))
+    if name == "notification_gaps":
+        allitems = []
+        for r in notes.itertuples(index=False):
+            o = _obj(r.body)
+            recs = o.get("Records") if o else None
+            if isinstance(recs, list):
+                for it in recs:
+                    k = (((it or {}).get("s3") or {}).get("object") or {}).get("key")
+                    if k is not None:
+                        allitems.append((k, r.message_id))
+        notices = pd.DataFrame(allitems, columns=["k", "m"]).groupby("k").m.nunique()
+        keys = set(lo.object_key)
+        out = [dict(object_key=k, gap="not_notified", notices=0) for k in keys if k not in notices.index]
+        out += [dict(object_key=k, gap="no_object", notices=n) for k, n in notices.items() if k not in keys]
+        return pd.DataFrame(out)
+    if name == "redelivered_notifications":
+        out = []
+        for mid, g in notes.groupby("message_id"):
+            if len(g) < 2:
+                continue
+            o = _obj(g.body.iloc[0])
+            recs = o.get("Records") if o else None
+            out.append(dict(message_id=mid, deliveries=len(g), first_received=_naive(g.received_at.min()),
+                            last_received=_naive(g.received_at.max()), max_receive_count=g.receive_count.max(),
+                            items=len(recs) if isinstance(recs, list) else 0))
+        return pd.DataFrame(out)
+    if name == "match_staging_object_events":
+        ev = pd.read_parquet(f"{base}/bus_events.parquet")
+        out = []
+        for r in ev.itertuples(index=False):
+            d = r.detail
+            b = (d or {}).get("bucket") or {}
+            if r.source == "aws.s3" and r.detail_type == "Object Created" and b.get("name") == "orders-staging-area":
+                out.append(dict(event_id=r.event_id, event_time=_naive(r.event_time), object_key=((d or {}).get("object") or {}).get("key")))
+        return pd.DataFrame(out)
+    raise KeyError(name)
