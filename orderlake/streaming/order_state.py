@@ -1,0 +1,62 @@
+"""Keyed order state for running totals where a later version replaces an earlier one.
+
+Structured Streaming aggregations only add.  To let a re-sent order move its
+contribution (to another seller, window, or a smaller total), a stateful
+operator keyed by order id remembers each order's current contribution and
+emits *deltas*: minus the old contribution, plus the new one.  Summing deltas
+per group at any point gives the totals over current orders only.  The
+state per key is one small row, and each group holds one order's records of
+one micro-batch, so no group is ever large.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Ship this module's functions with the job, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CONTRIBUTION_SCHEMA = "seq long, group_key string, has_group boolean, orders long, revenue long, units long"
+DELTA_SCHEMA = "group_key string, has_group boolean, orders long, revenue long, units long"
+
+
+def _emit(rows: list[tuple], key, has_group, sign: int, orders, revenue, units) -> None:
+    rows.append((key, has_group, sign * orders, sign * revenue, sign * units))
+
+
+def latest_contribution_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one order: compare the newest record of this batch with the remembered one.
+
+    Input rows carry ``seq, group_key, has_group, orders, revenue, units``;
+    ``has_group`` separates a real null group key from "contributes nowhere".
+    """
+    batch = pd.concat(list(pdfs), ignore_index=True)
+    newest = batch.loc[batch["seq"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and old[0] >= newest["seq"]:
+        return
+    rows: list[tuple] = []
+    if old is not None and old[2]:
+        _emit(rows, old[1], True, -1, old[3], old[4], old[5])
+    group_key = None if pd.isna(newest["group_key"]) else str(newest["group_key"])
+    new = (int(newest["seq"]), group_key, bool(newest["has_group"]), int(newest["orders"]),
+           int(newest["revenue"]), int(newest["units"]))
+    if new[2]:
+        _emit(rows, new[1], True, 1, new[3], new[4], new[5])
+    state.update(new)
+    if rows:
+        yield pd.DataFrame(rows, columns=["group_key", "has_group", "orders", "revenue", "units"])
+
+
+def contribution_deltas(contributions: DataFrame) -> DataFrame:
+    """Deltas of per-order contributions keyed by ``order_id`` (append mode)."""
+    return contributions.groupBy("order_id").applyInPandasWithState(
+        latest_contribution_deltas, DELTA_SCHEMA, CONTRIBUTION_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
