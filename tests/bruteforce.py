@@ -582,3 +582,86 @@ def landing_report(name: str, base: str) -> pd.DataFrame:
                 out.append(dict(event_id=r.event_id, event_time=_naive(r.event_time), object_key=((d or {}).get("object") or {}).get("key")))
         return pd.DataFrame(out)
     raise KeyError(name)
+
+
+# ---------------------------------------------------------------- streams and pipelines
+
+def stream_report(name: str, base: str) -> pd.DataFrame:
+    import collections
+    d = decoded_records(base)
+    if name == "stream_dedup_records":
+        s = pd.read_parquet(f"{base}/order_stream.parquet").drop_duplicates("record_id")
+        s["arrival_ts"] = s.arrival_ts.map(_naive)
+        return s
+    if name == "error_counts_by_reason_hour":
+        e = d[d.error.notna()].copy()
+        e["arrival_hour"] = e.arrival_ts.map(lambda t: t.floor("h"))
+        return e.groupby(["arrival_hour", "error"]).size().rename("records").reset_index().rename(columns={"error": "reason"})
+    if name == "stream_sliding_seller_counts":
+        v = d[d.error.isna()]
+        cnt = collections.Counter()
+        for r in v.itertuples(index=False):
+            t = r.arrival_ts
+            base_start = t.floor("15min")
+            for k in range(4):
+                cnt[(base_start - pd.Timedelta(minutes=15 * k), r.seller_id)] += 1
+        return pd.DataFrame([dict(window_start=w, seller_id=s, records=n) for (w, s), n in cnt.items()])
+    if name == "stream_partition_key_sessions":
+        out = []
+        for k, g in d.sort_values("arrival_ts").groupby("partition_key"):
+            cur = None
+            for t in g.arrival_ts:
+                if cur is None or (t - cur["last"]) > pd.Timedelta(minutes=5):
+                    if cur:
+                        out.append(cur)
+                    cur = dict(partition_key=k, first=t, last=t, records=0)
+                cur["last"] = t
+                cur["records"] += 1
+            out.append(cur)
+        return pd.DataFrame([dict(partition_key=c["partition_key"], session_start=c["first"],
+                                  session_end=c["last"] + pd.Timedelta(minutes=5), records=c["records"]) for c in out])
+    if name == "stream_shard_throughput":
+        s = pd.read_parquet(f"{base}/order_stream.parquet")
+        s["minute"] = s.arrival_ts.map(lambda t: _naive(t).floor("min"))
+        s["chars"] = s.data.str.len()
+        return s.groupby(["shard_id", "minute"]).agg(rows=("record_id", "size"), records=("record_id", "nunique"),
+                                                     chars=("chars", "sum")).reset_index()
+    if name == "stream_notification_object_join":
+        notes = pd.read_parquet(f"{base}/bucket_notifications.parquet").sort_values("received_at").drop_duplicates("message_id")
+        lo = pd.read_parquet(f"{base}/landing_objects.parquet").set_index("object_key")
+        out = {}
+        for r in notes.itertuples(index=False):
+            o = _obj(r.body)
+            recs = o.get("Records") if o else None
+            if not isinstance(recs, list):
+                continue
+            for it in recs:
+                obj = (((it or {}).get("s3") or {}).get("object") or {})
+                k = obj.get("key")
+                if k is None or k not in lo.index:
+                    continue
+                lm, rec = _naive(lo.loc[k, "last_modified"]), _naive(r.received_at)
+                if lm <= rec <= lm + pd.Timedelta(hours=1):
+                    out.setdefault((r.message_id, k), dict(
+                        message_id=r.message_id, object_key=k, size_match=obj.get("size") == lo.loc[k, "size_bytes"],
+                        etag_match=obj.get("eTag") == lo.loc[k, "etag"],
+                        delay_ms=(rec - lm) // pd.Timedelta(milliseconds=1)))
+        return pd.DataFrame(list(out.values()))
+    cur = current_orders(base)
+    if name == "stream_seller_totals":
+        cur = cur.assign(units=cur.lines.map(lambda ls: sum(q for _, _, _, q in ls)), s=cur.seller_id.fillna("\x00NULL"))
+        g = cur.groupby("s").agg(orders=("order_id", "size"), revenue=("order_value", "sum"), units=("units", "sum")).reset_index()
+        g["seller_id"] = g.s.map(lambda v: None if v == "\x00NULL" else v)
+        return g.drop(columns=["s"])
+    if name == "stream_windowed_revenue":
+        c = cur[cur.purchase_ts.notna() & (cur.n_products > 0)].copy()
+        c["window_start"] = c.purchase_ts.map(lambda t: pd.Timestamp(t).floor("10min"))
+        g = c.groupby("window_start").agg(orders=("order_id", "size"), revenue=("order_value", "sum")).reset_index()
+        g["window_end"] = g.window_start + pd.Timedelta(minutes=10)
+        return g
+    if name == "land_orders":
+        v = d[d.error.isna()].copy()
+        v["landing_prefix"] = "orders/order_id_" + v.order_id
+        return v[["record_id", "seq", "order_id", "customer_id", "seller_id", "order_purchase_timestamp",
+                  "order_value", "landing_prefix", "n_products"]]
+    raise KeyError(name)
