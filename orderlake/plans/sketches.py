@@ -40,13 +40,12 @@ def approx_top_products(spark: SparkSession, base: str, min_share: float = 0.005
     """Product codes on at least ``min_share`` of all coded order lines, with their line counts.
 
     Counts are combined per task before the shuffle; the grand total is a
-    one-row aggregate joined by broadcast.
+    scalar subquery over the per-code counts.
     """
     lines = R.order_lines(_orders(spark, base)).where(F.col("product_code").isNotNull())
     per_code = lines.groupBy("product_code").agg(F.count(F.lit(1)).alias("lines_est"))
-    total = per_code.agg(F.sum("lines_est").alias("n"))
-    return (per_code.join(F.broadcast(total), F.col("lines_est") >= F.lit(min_share) * F.col("n"))
-            .select("product_code", "lines_est"))
+    total = per_code.agg(F.sum("lines_est")).scalar()
+    return per_code.where(F.col("lines_est") >= F.lit(min_share) * total)
 
 
 def stratified_order_sample(spark: SparkSession, base: str, fraction: float = 0.01,

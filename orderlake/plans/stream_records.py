@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.timeparse import utc_date
 from orderlake.operators import records as R
 from orderlake.sources.tables import read_table
 
@@ -77,7 +78,6 @@ def arrival_lag_by_day(spark: SparkSession, base: str) -> DataFrame:
              .select("f.*"))
     first = R.with_purchase_ts(first).where(F.col("purchase_ts").isNotNull())
     lag_us = F.unix_micros("arrival_ts") - F.unix_micros("purchase_ts")
-    from orderlake.functions.timeparse import utc_date
     return (first.select(utc_date(F.col("purchase_ts")).alias("purchase_date"), lag_us.alias("lag_us"))
             .groupBy("purchase_date")
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -95,11 +95,10 @@ def partition_key_skew(spark: SparkSession, base: str) -> DataFrame:
     per_key = (_stream(spark, base).groupBy("partition_key")
                .agg(F.min("shard_id").alias("shard_id"), F.count_distinct("record_id").alias("records")))
     shards = per_key.groupBy("shard_id").agg(F.sum("records").alias("shard_records"))
-    from pyspark.sql import Window
-    shards = shards.withColumn("all_records", F.sum("shard_records").over(Window.partitionBy()))
+    all_records = per_key.agg(F.sum("records")).scalar()
     return (per_key.join(F.broadcast(shards), "shard_id")
             .select("partition_key", "shard_id", "records",
-                    (F.col("records") / F.col("all_records")).cast("double").alias("share"),
+                    (F.col("records") / all_records).cast("double").alias("share"),
                     (F.col("records") / F.col("shard_records")).cast("double").alias("shard_share")))
 
 

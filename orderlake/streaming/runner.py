@@ -49,9 +49,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None, fmt:
 
 def latest_snapshot(batches: DataFrame) -> DataFrame:
     """Rows of the newest batch folder: the current result of a complete-mode query."""
-    newest = batches.agg(F.max(BATCH_COLUMN).alias("newest"))
-    return (batches.join(F.broadcast(newest), F.col(BATCH_COLUMN) == F.col("newest"))
-            .drop("newest", BATCH_COLUMN))
+    newest = batches.agg(F.max(BATCH_COLUMN)).scalar()
+    return batches.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
