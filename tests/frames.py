@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
     if isinstance(v, list):
         return tuple(v)
