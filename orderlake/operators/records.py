@@ -9,7 +9,7 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import payload as P
@@ -61,19 +61,30 @@ def with_purchase_ts(orders: DataFrame) -> DataFrame:
     return orders.withColumn("purchase_ts", parse_utc_timestamp(F.col("order_purchase_timestamp")))
 
 
+def valid_seq() -> Column:
+    """``seq`` of a lake-valid record, null otherwise: an ordering key that makes
+    ``max_by``/``min_by`` skip invalid records."""
+    return F.when(F.col("error").isNull(), F.col("seq"))
+
+
 def current_orders(records: DataFrame) -> DataFrame:
     """One row per order id: the lake-valid record with the highest ``seq``.
 
     Replays share ``record_id`` and ``seq`` and are equal in every column, so
     ``max_by`` over ``seq`` needs no prior de-duplication; ``versions`` counts
-    distinct record ids.  One shuffle, keyed by order id.
+    distinct valid record ids.  One shuffle, keyed by order id.  Validity is
+    applied inside the aggregates rather than as a filter, so the optimizer
+    cannot push a filter below the decoding and evaluate it twice.
     """
-    lake = lake_orders(records)
+    decoded = decode_records(records)
     keep = ["seq", "record_id", "arrival_ts", "customer_id", "seller_id",
             "order_purchase_timestamp", "n_products", "products", "order_value"]
-    latest = F.max_by(F.struct(*keep), F.col("seq"))
-    resolved = (lake.groupBy("order_id")
-                .agg(latest.alias("o"), F.count_distinct("record_id").alias("versions"))
+    latest = F.max_by(F.struct(*keep), valid_seq())
+    versions = F.count_distinct(F.when(F.col("error").isNull(), F.col("record_id")))
+    # Filter on the aggregate's output only: a filter on the grouping key would
+    # be pushed down to the scan and decode every payload a second time.
+    resolved = (decoded.groupBy("order_id").agg(latest.alias("o"), versions.alias("versions"))
+                .where(F.col("o").isNotNull())
                 .select("order_id", "o.*", "versions"))
     return with_purchase_ts(resolved)
 

@@ -45,13 +45,13 @@ def current_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def order_version_history(spark: SparkSession, base: str) -> DataFrame:
     """First and last lake-valid version of every order that was sent more than once."""
-    lake = R.lake_orders(_stream(spark, base))
+    decoded = R.decode_records(_stream(spark, base))
     version = F.struct("seq", "order_value", "n_products", "arrival_ts")
-    per_order = lake.groupBy("order_id").agg(
-        F.count_distinct("record_id").alias("versions"),
-        F.min_by(version, F.col("seq")).alias("first"),
-        F.max_by(version, F.col("seq")).alias("last"),
-    ).where(F.col("versions") >= 2)
+    per_order = decoded.groupBy("order_id").agg(
+        F.count_distinct(F.when(F.col("error").isNull(), F.col("record_id"))).alias("versions"),
+        F.min_by(version, R.valid_seq()).alias("first"),
+        F.max_by(version, R.valid_seq()).alias("last"),
+    ).where((F.col("versions") >= 2) & F.col("first").isNotNull())
     delay_us = F.unix_micros(F.col("last.arrival_ts")) - F.unix_micros(F.col("first.arrival_ts"))
     return per_order.select(
         "order_id", "versions",
@@ -72,9 +72,10 @@ def replayed_records(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_lag_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per purchase day: orders and how many first arrived over an hour or a day late."""
-    lake = R.lake_orders(_stream(spark, base))
-    first = (lake.groupBy("order_id")
-             .agg(F.min_by(F.struct("arrival_ts", "order_purchase_timestamp"), F.col("seq")).alias("f"))
+    decoded = R.decode_records(_stream(spark, base))
+    first = (decoded.groupBy("order_id")
+             .agg(F.min_by(F.struct("arrival_ts", "order_purchase_timestamp"), R.valid_seq()).alias("f"))
+             .where(F.col("f").isNotNull())
              .select("f.*"))
     first = R.with_purchase_ts(first).where(F.col("purchase_ts").isNotNull())
     lag_us = F.unix_micros("arrival_ts") - F.unix_micros("purchase_ts")

@@ -46,12 +46,31 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry payloads that are expensive to decode per row.
+PAYLOAD_TABLES = ("order_stream", "landing_objects", "bucket_notifications")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch scan of one table; declared schema when the table is one of ours."""
+    """Batch scan of one table; declared schema when the table is one of ours.
+
+    A payload table stored in fewer splits than the session has cores is
+    spread over all cores, so row decoding is not left to one task; a large
+    table already has enough splits and is read as it is.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    if name in PAYLOAD_TABLES:
+        df = spread_small_scan(spark, df)
+    return df
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
