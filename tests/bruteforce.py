@@ -138,6 +138,36 @@ def report(name: str, base: str) -> pd.DataFrame:
         s = pd.read_parquet(f"{base}/order_stream.parquet")
         g = s.groupby("record_id").agg(shard_id=("shard_id", "min"), seq=("seq", "min"), copies=("seq", "size"))
         return g[g.copies >= 2].reset_index()
+    if name in ("order_version_history", "arrival_lag_by_day"):
+        d = decoded_records(base)
+        v = d[d.error.isna()].sort_values("seq")
+        out = []
+        for oid, g in v.groupby("order_id"):
+            f, l = g.iloc[0], g.iloc[-1]
+            if name == "order_version_history":
+                if len(g) < 2:
+                    continue
+                out.append(dict(order_id=oid, versions=len(g), first_seq=f.seq, last_seq=l.seq, first_value=f.order_value,
+                                last_value=l.order_value, first_products=f.n_products, last_products=l.n_products,
+                                delay_seconds=int((l.arrival_ts - f.arrival_ts) // pd.Timedelta(seconds=1))))
+            else:
+                ts = parse_ts(f.order_purchase_timestamp)
+                if ts is not None:
+                    out.append(dict(d=ts.date(), lag=f.arrival_ts - pd.Timestamp(ts)))
+        if name == "order_version_history":
+            return pd.DataFrame(out)
+        df = pd.DataFrame(out)
+        g = df.groupby("d").lag
+        return pd.DataFrame(dict(orders=g.size(), late_1h=g.apply(lambda s: (s > pd.Timedelta(hours=1)).sum()),
+                                 late_1d=g.apply(lambda s: (s > pd.Timedelta(days=1)).sum()),
+                                 max_lag_seconds=g.max().map(lambda t: int(t // pd.Timedelta(seconds=1))))).reset_index().rename(columns={"d": "purchase_date"})
+    if name == "partition_key_skew":
+        d = decoded_records(base)
+        g = d.groupby("partition_key").agg(shard_id=("shard_id", "min"), records=("record_id", "size")).reset_index()
+        shard = g.groupby("shard_id").records.sum()
+        g["share"] = g.records / g.records.sum()
+        g["shard_share"] = g.records / g.shard_id.map(shard)
+        return g
     cur = current_orders(base)
     lines = _lines(cur)
     if name == "current_orders":

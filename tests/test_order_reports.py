@@ -11,6 +11,9 @@ EXACT = {
     "decode_order_records": stream_records.decode_order_records,
     "order_record_errors": stream_records.order_record_errors,
     "current_orders": stream_records.current_orders,
+    "order_version_history": stream_records.order_version_history,
+    "arrival_lag_by_day": stream_records.arrival_lag_by_day,
+    "partition_key_skew": stream_records.partition_key_skew,
     "replayed_records": stream_records.replayed_records,
     "hourly_revenue": order_reports.hourly_revenue,
     "daily_seller_revenue": order_reports.daily_seller_revenue,
@@ -39,3 +42,27 @@ def test_report_matches_bruteforce(spark, name, scale):
     actual = EXACT[name](spark, base).toPandas()
     expected = bruteforce.report(name, base)
     assert_same(actual, expected, list(actual.columns), rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_encoded_results_decode_to_valued_orders(spark, scale):
+    import base64
+    import json
+
+    base = data_dir(scale)
+    got = {r.record_id: r for r in stream_records.encode_transform_results(spark, base).collect()}
+    d = bruteforce.decoded_records(base)
+    assert len(got) == len(d)
+    for r in d.itertuples(index=False):
+        out = got[r.record_id]
+        if r.error is not None:
+            assert out.result == "ProcessingFailed" and out.data == r.data
+            continue
+        assert out.result == "Ok"
+        o = json.loads(base64.b64decode(out.data).decode("utf-8"))
+        src = json.loads(base64.b64decode(r.data).decode("utf-8"))
+        assert o["order_value"] == r.order_value
+        assert [o[k] for k in ("order_id", "customer_id", "seller_id", "order_purchase_timestamp")] == \
+            [src[k] for k in ("order_id", "customer_id", "seller_id", "order_purchase_timestamp")]
+        assert [(p["product_code"], p["product_name"], p["product_price"], p["product_qty"]) for p in o["products"]] == \
+            [(p.get("product_code"), p.get("product_name"), p["product_price"], p["product_qty"]) for p in src["products"]]
