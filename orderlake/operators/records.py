@@ -43,8 +43,12 @@ def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int"
         *fields,
         F.when(F.col("_items").isNotNull(), F.size(F.col("_items"))).cast("int").alias("n_products"),
         products.alias("products"),
-    )
-    return out.withColumn("order_value", P.order_value(F.col("products")))
+    ).withColumn("order_value", P.order_value(F.col("products")))
+    # The decoded row leaves through a one-row generator.  A later filter on a
+    # decoded column (error, order id, ...) then stays above it: pushed beneath
+    # the projections, Catalyst would inline and re-run the whole decoding for
+    # every reference to it in the filter.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
