@@ -34,8 +34,11 @@ def landed_fragments(objects: DataFrame, keep: tuple[str, ...] = ("last_modified
     plus ``obj`` (the parsed object, null when the fragment is not a JSON object)."""
     split = objects.select("object_key", *keep,
                            F.posexplode(split_objects(F.col("body"))).alias("pos", "raw"))
-    return split.select("object_key", (F.col("pos") + 1).cast("int").alias("position"), *keep, "raw",
-                        P.json_object(F.col("raw")).alias("obj"))
+    parsed = split.select("object_key", (F.col("pos") + 1).cast("int").alias("position"), *keep, "raw",
+                          P.json_object(F.col("raw")).alias("obj"))
+    # Leave through a one-row generator so later filters on ``obj`` are not
+    # pushed beneath the parse and evaluated by parsing again.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def landed_orders(fragments: DataFrame, sql_type: str = "int") -> DataFrame:

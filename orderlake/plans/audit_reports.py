@@ -9,6 +9,10 @@ from orderlake.functions.sizes import kb_text
 from orderlake.operators import notifications as N
 from orderlake.sources.tables import read_table
 
+# Event pattern that starts the warehouse workflow: the object store's event
+# source, the object-created event type and the staging bucket name.
+OBJECT_STORE_SOURCE = "aws.s3"
+OBJECT_CREATED = "Object Created"
 STAGING_BUCKET = "orders-staging-area"
 
 
@@ -96,6 +100,6 @@ def redelivered_notifications(spark: SparkSession, base: str) -> DataFrame:
 def match_staging_object_events(spark: SparkSession, base: str) -> DataFrame:
     """Object-created events of the staging bucket from the object store: the ones
     that start the warehouse workflow."""
-    events = N.filter_event_pattern(read_table(spark, base, "bus_events"), ["aws.s3"], ["Object Created"],
-                                    [STAGING_BUCKET])
+    events = N.filter_event_pattern(read_table(spark, base, "bus_events"), [OBJECT_STORE_SOURCE],
+                                    [OBJECT_CREATED], [STAGING_BUCKET])
     return events.select("event_id", "event_time", F.col("detail.object.key").alias("object_key"))

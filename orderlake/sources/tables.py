@@ -67,10 +67,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits read as they are.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
