@@ -19,16 +19,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-                  path: str | None = None) -> StreamingQuery:
-    """Starts ``writer`` on everything available now and waits for it to finish."""
+def start_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
+                    path: str | None = None) -> StreamingQuery:
+    """Starts ``writer`` on everything available now, without waiting."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    query = w.start(path) if path else w.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return w.start(path) if path else w.start()
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Waits for every query; raises the first failure after all have stopped."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
+                  path: str | None = None) -> StreamingQuery:
+    """Starts ``writer`` on everything available now and waits for it to finish."""
+    query = start_available(writer, checkpoint, name, path)
+    await_all([query])
     return query
 
 
