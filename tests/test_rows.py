@@ -198,3 +198,32 @@ def test_sketches_within_bounds(spark):
     assert set(sample.order_id) <= set(cur.order_id)
     other = sketches.stratified_order_sample(spark, base, seed=5).toPandas()
     assert set(other.order_id) != set(sample.order_id)
+
+
+def test_sessions_cross_time_buckets_for_a_hot_key(spark):
+    import random
+
+    from orderlake.operators.sessions import sessionize
+
+    # Made-up events: one hot key with most of the events, spread over many
+    # hours, with gaps just under, exactly at and just over the limit.
+    rnd = random.Random(3)
+    t = dt.datetime(2026, 5, 4)
+    events = []
+    for i in range(400):
+        t += dt.timedelta(seconds=rnd.choice([5, 60, 599, 600, 601, 3600 * 3]))
+        events.append(("hot" if i % 5 else f"k{i % 7}", f"e{i}", t))
+    df = spark.createDataFrame(events, "k string, id string, ts timestamp")
+    got = sessionize(df, "k", "ts", 600, bucket_seconds=900, tie="id").select("k", "id", "session").collect()
+    got = {(r.k, r.id): r.session for r in got}
+    expected = {}
+    by_key = {}
+    for k, i, ts in sorted(events, key=lambda e: (e[0], e[2], e[1])):
+        prev = by_key.get(k)
+        if prev is None or (ts - prev[0]).total_seconds() > 600:
+            n = (prev[1] + 1) if prev else 1
+        else:
+            n = prev[1]
+        by_key[k] = (ts, n)
+        expected[(k, i)] = n
+    assert got == expected
