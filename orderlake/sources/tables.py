@@ -76,16 +76,22 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def stream_table(spark: SparkSession, base: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of one table: new files named ``<name>.parquet`` or ``<name>*.parquet``.
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming scan of one table: new files named ``<name>.parquet`` or under that folder.
 
-    Works whether the table is a single file or a folder of part files.
+    Works whether the table is a single file or a folder of part files.  A
+    micro-batch can be capped by file count or by bytes (not both), which with
+    a processing-time trigger buffers delivery by size or time.
     """
+    if max_files_per_trigger and max_bytes_per_trigger:
+        raise ValueError("cap a micro-batch by files or by bytes, not both")
     path = table_path(base, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if is_directory(spark, path):
         return reader.parquet(path)
     return (reader.option("pathGlobFilter", f"{name}.parquet")

@@ -20,9 +20,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def start_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-                    path: str | None = None) -> StreamingQuery:
-    """Starts ``writer`` on everything available now, without waiting."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                    path: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Starts ``writer`` without waiting: on everything available now, or, with
+    ``every`` (such as ``"60 seconds"``), continuously with one micro-batch per
+    interval, so output is buffered by time."""
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     return w.start(path) if path else w.start()
