@@ -246,3 +246,13 @@ def test_land_orders_buffers_by_time_and_size(spark, tmp_path):
     landed = spark.read.schema(J.LANDED_SCHEMA).json(f"{out}/landing")
     assert sorted(r.record_id for r in landed.collect()) == ["r1", "r2", "r3", "r4", "r5"]
     assert {r.landing_prefix for r in landed.collect()} >= {"orders/order_id_007", "orders/order_id_o1"}
+
+
+def test_dedup_with_replay_horizon_matches_exact(spark):
+    from conftest import data_dir
+    from orderlake.plans import stream_reports
+
+    base = data_dir("sf0.01")
+    exact = {r.record_id for r in stream_reports.stream_dedup_records(spark, base).collect()}
+    bounded = stream_reports.stream_dedup_records(spark, base, replay_horizon="2 days").collect()
+    assert len(bounded) == len(exact) and {r.record_id for r in bounded} == exact
