@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.sizes import kb_text
 from orderlake.operators import notifications as N
-from orderlake.sources.tables import read_table
+from orderlake.session import work_dir
+from orderlake.sources.tables import FILE_AUDIT_SCHEMA, read_table, stream_table
+from orderlake.streaming.runner import batch_folder_writer, read_batches, run_available
 
 # Event pattern that starts the warehouse workflow: the object store's event
 # source, the object-created event type and the staging bucket name.
@@ -28,21 +30,47 @@ def notified_audit_entries(messages: DataFrame) -> DataFrame:
     return N.audit_entries(items, extra=("received_at", "position"))
 
 
+AUDIT_CHANGE_SCHEMA = ("file_name string, file_etag string, file_size string, pipeline_layer string, "
+                       "received_at timestamp, position int")
+
+
 def audit_landing(spark: SparkSession, base: str) -> DataFrame:
     """The file-audit table after putting one entry per notified landing object.
 
-    A notified name replaces its row whole; among several notices of one name
-    the one received last wins.  Replaying the same messages changes nothing.
+    Queue messages are followed as a checkpointed stream; each micro-batch
+    appends its audit entries to a change log (one replay-safe folder per
+    batch).  The table is the existing audit rows with every notified name
+    replaced whole by its latest notice, received last; replaying the same
+    messages only repeats entries that are already there, so nothing changes.
     """
-    current = read_table(spark, base, "file_audit")
-    messages = N.distinct_messages(read_table(spark, base, "bucket_notifications"))
-    return N.upsert_latest(current, notified_audit_entries(messages), "file_name",
-                           ["received_at", "position"])
+    root = work_dir(spark, "audit_landing")
+    record_notified_objects(stream_table(spark, base, "bucket_notifications"), f"{root}/changes",
+                            f"{root}/_checkpoint")
+    return audit_table(spark, read_table(spark, base, "file_audit"), f"{root}/changes")
+
+
+def record_notified_objects(messages: DataFrame, changes: str, checkpoint: str) -> None:
+    """Appends the audit entries of newly arrived messages to the change log at ``changes``."""
+    entries = notified_audit_entries(messages)
+    run_available(entries.writeStream.foreachBatch(batch_folder_writer(changes)), checkpoint)
+
+
+def audit_table(spark: SparkSession, current: DataFrame, changes: str) -> DataFrame:
+    """The keyed audit table: ``current`` with each logged name replaced by its latest entry."""
+    logged = read_batches(spark, changes, AUDIT_CHANGE_SCHEMA)
+    return N.upsert_latest(current, logged, "file_name", ["received_at", "position"])
 
 
 def audit_from_object_listing(spark: SparkSession, base: str) -> DataFrame:
-    """Audit entries for every object of a landing-bucket listing."""
-    return N.audit_entries(read_table(spark, base, "landing_objects"))
+    """Audit entries for every object of a landing-bucket listing.
+
+    The listing is followed as a checkpointed stream, so each run audits only
+    objects listed since the last one; the result is every entry committed.
+    """
+    root = work_dir(spark, "audit_from_object_listing")
+    entries = N.audit_entries(stream_table(spark, base, "landing_objects"))
+    run_available(entries.writeStream.format("parquet"), f"{root}/_checkpoint", path=f"{root}/audit")
+    return spark.read.schema(FILE_AUDIT_SCHEMA).parquet(f"{root}/audit")
 
 
 def audit_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:

@@ -256,3 +256,24 @@ def test_dedup_with_replay_horizon_matches_exact(spark):
     exact = {r.record_id for r in stream_reports.stream_dedup_records(spark, base).collect()}
     bounded = stream_reports.stream_dedup_records(spark, base, replay_horizon="2 days").collect()
     assert len(bounded) == len(exact) and {r.record_id for r in bounded} == exact
+
+
+def test_replaying_notifications_changes_nothing(spark, tmp_path):
+    from conftest import data_dir
+    from orderlake.plans import audit_reports
+    from orderlake.sources.tables import read_table, stream_table
+
+    base = data_dir("sf0.01")
+    work = str(tmp_path)
+    current = read_table(spark, base, "file_audit")
+    audit_reports.record_notified_objects(stream_table(spark, base, "bucket_notifications"), f"{work}/c",
+                                          f"{work}/ck1")
+    once = sorted(audit_reports.audit_table(spark, current, f"{work}/c").collect())
+    # The same messages again, through a second consumer writing to the same log.
+    audit_reports.record_notified_objects(stream_table(spark, base, "bucket_notifications"), f"{work}/c2",
+                                          f"{work}/ck2")
+    import shutil
+    for batch in os.listdir(f"{work}/c2"):
+        shutil.copytree(f"{work}/c2/{batch}", f"{work}/c/batch_id={100 + int(batch.split('=')[1])}")
+    twice = sorted(audit_reports.audit_table(spark, current, f"{work}/c").collect())
+    assert once == twice
