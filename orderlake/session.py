@@ -30,6 +30,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Settings suited to large inputs (tens of terabytes), to pass to the session builder.
+
+    AQE coalesces small shuffle partitions and splits skewed join partitions at
+    run time; the RocksDB state store keeps large streaming state (seen record
+    ids, per-order latest versions) off the JVM heap; scans cut files into
+    256 MB splits.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
