@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import records as R
+from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.tables import read_table
 
 
@@ -44,7 +45,10 @@ def support_threshold(n_baskets: int, min_count: int = 5, min_share: float = 0.0
 def _fpgrowth(spark: SparkSession, base: str, min_confidence: float = 0.3):
     from pyspark.ml.fpm import FPGrowth
 
-    b = _baskets(spark, base).select("items")
+    ensure_checkpoint_dir(spark)
+    # Counting baskets and fitting both read them; a reliable checkpoint
+    # decodes the stream once.
+    b = _baskets(spark, base).select("items").checkpoint()
     m = b.count()
     threshold = support_threshold(m)
     # FP-growth turns the support share back into ceil(share * m); half a basket
