@@ -277,3 +277,23 @@ def test_replaying_notifications_changes_nothing(spark, tmp_path):
         shutil.copytree(f"{work}/c2/{batch}", f"{work}/c/batch_id={100 + int(batch.split('=')[1])}")
     twice = sorted(audit_reports.audit_table(spark, current, f"{work}/c").collect())
     assert once == twice
+
+
+def test_rerun_after_crash_before_commit_writes_nothing_twice(spark, tmp_path):
+    from orderlake.sources.tables import stream_table
+    from orderlake.streaming import jobs as J
+
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _write_table(src, "landing_objects", [_landing_rows("a", GOLDEN[:2])], OBJECT_SCHEMA)
+
+    def run():
+        J.landing_to_staging(stream_table(spark, src, "landing_objects"), f"{work}/staging", f"{work}/q",
+                             f"{work}/ck")
+        return spark.read.schema(J.STAGING_SCHEMA).parquet(f"{work}/staging").count()
+
+    assert run() == 3
+    # Simulate a crash after the batch was written but before it was committed.
+    os.remove(f"{work}/ck/staging/commits/0")
+    if os.path.exists(f"{work}/ck/staging/commits/.0.crc"):
+        os.remove(f"{work}/ck/staging/commits/.0.crc")
+    assert run() == 3
