@@ -103,3 +103,19 @@ def order_lines(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .withColumn("line_revenue",
                         F.col("product_price").cast("bigint") * F.col("product_qty").cast("bigint")))
 
+
+
+def transform_records(records: DataFrame, *processors) -> DataFrame:
+    """The in-flight transform chain: decode, apply each processor (a function from
+    DataFrame to DataFrame) to the lake-valid orders, and keep failed records apart.
+
+    Returns the decoded frame with ``result`` = ``Ok`` for records that passed
+    and ``ProcessingFailed`` for the rest; processors see only valid orders.
+    """
+    decoded = decode_records(records)
+    valid = decoded.where(F.col("error").isNull())
+    for processor in processors:
+        valid = valid.transform(processor)
+    failed = decoded.where(F.col("error").isNotNull())
+    return (valid.withColumn("result", F.lit("Ok"))
+            .unionByName(failed.withColumn("result", F.lit("ProcessingFailed")), allowMissingColumns=True))
