@@ -94,8 +94,13 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if is_directory(spark, path):
         return reader.parquet(path)
-    return (reader.option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "false").parquet(base))
+    single = (reader.option("pathGlobFilter", f"{name}.parquet")
+              .option("recursiveFileLookup", "false").parquet(base))
+    # A table kept in one file feeds each micro-batch through one task; spread
+    # payload tables over the session's cores before they are decoded.
+    if name in PAYLOAD_TABLES:
+        return single.repartition(spark.sparkContext.defaultParallelism)
+    return single
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
