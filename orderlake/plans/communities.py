@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
+    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "node")).checkpoint()
     for _ in range(max_rounds):
         # Propagate: every node takes the least label among its neighbours.
@@ -48,8 +48,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def customer_seller_components(spark: SparkSession, base: str) -> DataFrame:
