@@ -8,7 +8,6 @@ for the small test tables.
 from __future__ import annotations
 
 import base64
-import binascii
 import datetime as dt
 import json
 import re

@@ -8,7 +8,6 @@ import datetime as dt
 import json
 import os
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
