@@ -36,19 +36,21 @@ def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int"
     staged = staged.select("*", error.alias("error"))
     products = F.when(F.col("error").isNull(), P.typed_products(F.col("_items"), sql_type))
     fields = [P.string_value(F.col("_obj")[k]).alias(k) for k in ORDER_FIELDS]
-    out = staged.select(
-        *[F.col(c) for c in records.columns],
+    decoded = F.struct(
         F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        "error",
+        F.col("error"),
         *fields,
         F.when(F.col("_items").isNotNull(), F.size(F.col("_items"))).cast("int").alias("n_products"),
         products.alias("products"),
-    ).withColumn("order_value", P.order_value(F.col("products")))
-    # The decoded row leaves through a one-row generator.  A later filter on a
-    # decoded column (error, order id, ...) then stays above it: pushed beneath
-    # the projections, Catalyst would inline and re-run the whole decoding for
-    # every reference to it in the filter.
-    return out.select(F.inline(F.array(F.struct(*out.columns))))
+    )
+    # The decoded values leave through a one-row generator while the record's
+    # own columns pass beside it.  A later filter on a decoded column (error,
+    # order id, ...) then stays above the generator: pushed beneath the
+    # projections, Catalyst would inline and re-run the whole decoding for
+    # every reference to it.  Pass-through columns remain prunable, so a scan
+    # still reads only the columns a query uses.
+    out = staged.select(*[F.col(c) for c in records.columns], F.inline(F.array(decoded)))
+    return out.withColumn("order_value", P.order_value(F.col("products")))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
