@@ -36,9 +36,11 @@ def landed_fragments(objects: DataFrame, keep: tuple[str, ...] = ("last_modified
                            F.posexplode(split_objects(F.col("body"))).alias("pos", "raw"))
     parsed = split.select("object_key", (F.col("pos") + 1).cast("int").alias("position"), *keep, "raw",
                           P.json_object(F.col("raw")).alias("obj"))
-    # Leave through a one-row generator so later filters on ``obj`` are not
-    # pushed beneath the parse and evaluated by parsing again.
-    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    # The parsed object leaves through a one-row generator, so later filters on
+    # ``obj`` are not pushed beneath the parse and evaluated by parsing again;
+    # the other columns pass beside it and stay prunable.
+    passthrough = [c for c in parsed.columns if c != "obj"]
+    return parsed.select(*passthrough, F.inline(F.array(F.struct("obj"))))
 
 
 def landed_orders(fragments: DataFrame, sql_type: str = "int") -> DataFrame:
