@@ -1,5 +1,5 @@
 -- Shared CTEs: distinct stream records, lake checks, current orders and their lines.
-WITH dedup AS (
+WITH RECURSIVE dedup AS (
   SELECT DISTINCT ON (record_id) record_id, seq, shard_id, partition_key, arrival_ts, data
   FROM order_stream
 ), txt AS (
