@@ -2,8 +2,10 @@
 
 A queue message body is JSON with a ``Records`` list naming created objects.
 Unnesting is a row-local explode; the keyed audit table is updated with a
-merge-on-read upsert (anti-join plus union) keyed by file name, which needs
-one shuffle on a key that cannot be hot (file names are unique).
+merge-on-read upsert (anti-join plus union) keyed by file name.  Changes are
+first reduced to one row per file name by a map-side-combining aggregate, so
+redelivered notifications of one file collapse before the shuffle, and the
+anti-join then meets at most one row per key on each side.
 """
 
 from __future__ import annotations

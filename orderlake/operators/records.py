@@ -2,9 +2,10 @@
 
 These are the shared building blocks of every order-stream report.  Each
 works on batch and streaming frames; only :func:`current_orders` and
-:func:`distinct_records` shuffle, both on a key that is never hot (order id,
-record id), so a seller holding a large share of the stream does not skew
-them.
+:func:`distinct_records` shuffle, keyed by order id and record id.  Both are
+aggregates that combine map-side first, so an order with very many versions
+or a record replayed very often reaches the shuffle as one row per task, and
+a seller holding a large share of the stream is not a shuffle key at all.
 """
 
 from __future__ import annotations
@@ -78,7 +79,9 @@ def current_orders(records: DataFrame) -> DataFrame:
 
     Replays share ``record_id`` and ``seq`` and are equal in every column, so
     ``max_by`` over ``seq`` needs no prior de-duplication; ``versions`` counts
-    distinct valid record ids.  One shuffle, keyed by order id.  Validity is
+    distinct valid record ids.  Two shuffles, by (order id, record id) for the
+    distinct count and then by order id; each side combines map-side first, so
+    replays and many versions of one order collapse before they move.  Validity is
     applied inside the aggregates rather than as a filter, so the optimizer
     cannot push a filter below the decoding and evaluate it twice.
     """
@@ -106,7 +109,6 @@ def order_lines(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                         F.col("product_price").cast("bigint") * F.col("product_qty").cast("bigint")))
 
 
-
 def transform_records(records: DataFrame, *processors) -> DataFrame:
     """The in-flight transform chain: decode, apply each processor (a function from
     DataFrame to DataFrame) to the lake-valid orders, and keep failed records apart.
