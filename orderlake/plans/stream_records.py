@@ -91,13 +91,15 @@ def partition_key_skew(spark: SparkSession, base: str) -> DataFrame:
     """Distinct records per partition key, with its share of the stream and of its shard.
 
     Counts are pre-aggregated per key; shard totals form a table with one row
-    per shard, small by construction, which is joined back by broadcast.
+    per shard.  It is joined back without a broadcast hint: adaptive execution
+    measures it after its shuffle and broadcasts it only when it is small,
+    falling back to a sort-merge join otherwise.
     """
     per_key = (_stream(spark, base).groupBy("partition_key")
                .agg(F.min("shard_id").alias("shard_id"), F.count_distinct("record_id").alias("records")))
     shards = per_key.groupBy("shard_id").agg(F.sum("records").alias("shard_records"))
     all_records = per_key.agg(F.sum("records")).scalar()
-    return (per_key.join(F.broadcast(shards), "shard_id")
+    return (per_key.join(shards, "shard_id")
             .select("partition_key", "shard_id", "records",
                     (F.col("records") / all_records).cast("double").alias("share"),
                     (F.col("records") / F.col("shard_records")).cast("double").alias("shard_share")))
