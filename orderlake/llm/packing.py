@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.tables import read_table, saved
 from orderlake.llm.token_counts import read_model
-from orderlake.llm.word_ids import WordIds
+from orderlake.llm.word_ids import remembered_ids
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 ELITE = "block long, island int, place int, bins array<int>"
@@ -37,7 +37,7 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(definition)
+        words = remembered_ids(definition)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
