@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,12 @@ class PieceCounter(dict):
         return total + len(left)
 
 
+@lru_cache(maxsize=1)
+def remembered_counts(model: bytes, window: int) -> PieceCounter:
+    """The words met by all tasks of one Python worker so far."""
+    return PieceCounter(model, window)
+
+
 def read_model(path: str | None, name: str) -> bytes:
     """A vocabulary file's bytes, from ``path`` or from ``name`` in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -116,7 +123,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", window: int
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = PieceCounter(model, window)
+        counter = remembered_counts(model, window)
         for batch in batches:
             yield pd.Series([counter.count(t) for t in batch], dtype="int64")
 
