@@ -168,7 +168,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
                        & (100 * most >= percent * (F.col("l.size") + F.col("r.size") - most))
                        & (F.array_position(agreed, True) == F.col("l.place") + 1)  # each pair once, at the first place it shares
                        & (F.size(F.filter(agreed, lambda same: same)) >= MATCHES)).select(F.col("l.node").alias("src"), F.col("r.node").alias("dst"))
-    more = compared(enough, sets).where(similar).select("src", "dst")
+    more = saved(compared(enough, sets).where(similar).select("src", "dst"), "near_duplicates")
     # Equal sets are stars already and only take over their node's component.
     joined = connected_components(links.union(more))
     labels = same.join(joined.withColumnRenamed("node", "dst"), "dst", "left").select(F.col("src").alias("node"), F.coalesce("label", "dst").alias("label")).distinct()
