@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Padded standard base64: groups of four, optional '=' or '==' tail.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # The five top-level keys every order event must carry.
 REQUIRED_KEYS = ("order_id", "customer_id", "seller_id", "order_purchase_timestamp", "products")
@@ -48,10 +48,15 @@ def is_base64(data: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """Top-level JSON object as ``map<string,variant>``; null unless ``text`` is an object."""
-    return F.call_function(
-        "try_variant_get", F.call_function("try_parse_json", text), F.lit("$"),
-        F.lit("map<string,variant>"))
+    """Top-level JSON object as ``map<string,variant>``; null unless ``text`` is one object.
+
+    Spark's parser stops after the first value, so the text is read as the first
+    of two list items: anything behind the object breaks the list or adds to it.
+    """
+    listed = F.call_function("try_variant_get", F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(',"end"]'))),
+                             F.lit("$"), F.lit("array<variant>"))
+    alone = F.get(F.filter(F.array(listed), lambda items: F.size(items) == 2), F.lit(0))
+    return F.call_function("try_variant_get", F.get(alone, F.lit(0)), F.lit("$"), F.lit("map<string,variant>"))
 
 
 def is_json_string(v: Column) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # Accepted purchase-time shapes: plain UTC, or ISO-8601 with 'T', fraction and zone.
 TIMESTAMP_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}"
-    r"|T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)$"
+    r"|T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)\z"
 )
-_HAS_ZONE = r"(?:Z|[+-]\d{2}:\d{2})$"
+_HAS_ZONE = r"(?:Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:

@@ -27,11 +27,11 @@ def unnest_notifications(spark: SparkSession, base: str) -> DataFrame:
 def notified_audit_entries(messages: DataFrame) -> DataFrame:
     """Audit entries from notifications, ordered for a keyed put by receipt time and position."""
     items = N.unnest_notifications(messages).where(F.col("object_key").isNotNull())
-    return N.audit_entries(items, extra=("received_at", "position"))
+    return N.audit_entries(items, extra=("message_id", "received_at", "position"))
 
 
 AUDIT_CHANGE_SCHEMA = ("file_name string, file_etag string, file_size string, pipeline_layer string, "
-                       "received_at timestamp, position int")
+                       "message_id string, received_at timestamp, position int")
 
 
 def audit_landing(spark: SparkSession, base: str) -> DataFrame:
@@ -56,8 +56,14 @@ def record_notified_objects(messages: DataFrame, changes: str, checkpoint: str)
 
 
 def audit_table(spark: SparkSession, current: DataFrame, changes: str) -> DataFrame:
-    """The keyed audit table: ``current`` with each logged name replaced by its latest entry."""
+    """The keyed audit table: ``current`` with each logged name replaced by its latest entry.
+
+    A message counts from its first receipt, so one delivered again does not
+    replace what newer messages said.
+    """
     logged = read_batches(spark, changes, AUDIT_CHANGE_SCHEMA)
+    first = logged.groupBy("message_id").agg(F.min("received_at").alias("received_at"))
+    logged = logged.drop("received_at").join(first, "message_id")
     return N.upsert_latest(current, logged, "file_name", ["received_at", "position"])
 
 

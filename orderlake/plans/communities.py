@@ -1,11 +1,6 @@
 """Connected buying communities of customers and sellers.
 
-Customers and sellers are nodes; each current order with both ids links
-them.  Components are found by iterative min-label propagation with pointer
-jumping (each node adopts the label of its label), which needs a number of
-rounds that grows with the logarithm of the component diameter rather than
-the diameter itself.  Every round is a pair of joins and aggregations on
-DataFrames; lineage is cut with ``checkpoint()`` so the plan stays small.
+Customers and sellers are nodes; each current order with both ids links them.
 """
 
 from __future__ import annotations
@@ -14,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import records as R
+from orderlake.operators.graph import connected_components
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.tables import read_table
 
@@ -26,32 +22,6 @@ def _key(node, kind_letter: str):
     return F.concat(node, F.lit(_SEP + kind_letter))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, label`` for an undirected edge list ``src, dst`` of node keys.
-
-    ``label`` is the least node key of the component.
-    """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-              .withColumnRenamed("src", "node")).checkpoint()
-    for _ in range(max_rounds):
-        # Propagate: every node takes the least label among its neighbours.
-        offered = (both.join(labels, both.src == labels.node)
-                   .select(F.col("dst").alias("node"), F.col("label")))
-        merged = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Jump: a node adopts its label's label.
-        parent = merged.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = (merged.join(parent, merged.label == parent.p, "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def customer_seller_components(spark: SparkSession, base: str) -> DataFrame:
     """Every customer and seller with the least node id of its component and its size."""
     ensure_checkpoint_dir(spark)

@@ -82,12 +82,50 @@ def test_golden_hourly_revenue(spark, golden_base):
 
 
 def test_golden_serving_clears_old_slots(spark, golden_base):
-    served = {r.order_id: r for r in pipelines.serving_orders(spark, golden_base, max_products=3).collect()}
-    assert served["o1"].product_qty_1 == 1 and served["o1"].product_code_2 is None
-    assert served["007"].product_name_2 == "café }{"
+    served = {r.order_id: r for r in pipelines.serving_orders(spark, golden_base).collect()}
+    assert served["o1"].products[1].product_qty == 1 and len(served["o1"].products) == 1
+    assert served["007"].products[2].product_name == "café }{"
     assert served["o3"].order_value == 0
 
 
+def test_long_and_unnamed_orders_are_served(spark, tmp_path):
+    item = {"product_code": "P1", "product_name": None, "product_price": 1, "product_qty": 1}
+    orders = [dict(GOLDEN[1], order_id="long", products=[item] * n) for n in (2, 101)]
+    _write_table(str(tmp_path), "order_stream", _stream_rows([_b64(o) for o in orders]), STREAM_SCHEMA)
+    (row,) = pipelines.serving_orders(spark, str(tmp_path)).collect()
+    assert len(row.products) == 101 and row.order_value == 101
+
+
+def test_text_around_a_payload_is_an_error(spark, tmp_path):
+    good = base64.b64decode(_b64(GOLDEN[1])).decode()
+    payloads = [_b64(GOLDEN[1]) + "\n", *(base64.b64encode(t.encode()).decode() for t in (good + " x", good + good))]
+    _write_table(str(tmp_path), "order_stream", _stream_rows(payloads), STREAM_SCHEMA)
+    got = {r.record_id: r.error for r in stream_records.decode_order_records(spark, str(tmp_path)).collect()}
+    assert got == {"r1": "bad_base64", "r2": "bad_json", "r3": "bad_json"}
+
+
+def test_long_chain_is_one_component(spark):
+    from orderlake.operators.graph import connected_components
+
+    ids = [i * 391 % 1024 for i in range(1024)]  # a chain in shuffled order
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    found = connected_components(edges).collect()
+    assert len(found) == 1024 and {r.label for r in found} == {0}
+
+
+def test_redelivered_message_does_not_replace_newer_entry(spark, tmp_path):
+    import datetime as dt
+
+    from orderlake.plans import audit_reports
+
+    rows = [("f", etag, "1.0", "landing_area", message, dt.datetime(2026, 5, 4, hour), 1)
+            for message, etag, hour in (("A", "a", 1), ("B", "b", 2), ("A", "a", 3))]
+    spark.createDataFrame(rows, audit_reports.AUDIT_CHANGE_SCHEMA).write.parquet(f"{tmp_path}/log/batch_id=0")
+    current = spark.createDataFrame([], "file_name string, file_etag string, file_size string, pipeline_layer string")
+    (row,) = audit_reports.audit_table(spark, current, f"{tmp_path}/log").collect()
+    assert row.file_etag == "b"
+
+
 def test_broken_records_get_first_failing_reason(spark, tmp_path):
     good = GOLDEN[1]
     payloads = [
