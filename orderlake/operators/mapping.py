@@ -37,5 +37,6 @@ def warehouse_mapping(measure_type: str = "int") -> list[tuple[str, str, str]]:
     return [(c, c, measure_type if t == "measure" else t) for c, t in WAREHOUSE_COLUMNS]
 
 
-def project_warehouse_line(df: DataFrame, measure_type: str = "int") -> DataFrame:
-    return apply_mapping(df, warehouse_mapping(measure_type))
+def warehouse_schema(measure_type: str = "int") -> str:
+    """The schema of the warehouse staging table, so that it can be read before any line was loaded."""
+    return ", ".join(f"{column} {kind}" for _, column, kind in warehouse_mapping(measure_type))

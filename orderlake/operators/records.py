@@ -19,9 +19,13 @@ from orderlake.functions.timeparse import parse_utc_timestamp
 ORDER_FIELDS = ("order_id", "customer_id", "seller_id", "order_purchase_timestamp")
 
 
-def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int") -> DataFrame:
+def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int",
+                   as_sent: bool = False) -> DataFrame:
     """Adds the decoded order to each record, row by row (replays are not removed).
 
+    With ``as_sent`` there is also ``sent``, the parsed object with the types its
+    values had in the payload.
+
     Added columns: ``error`` (first failing lake rule or null), ``status``
     (``ok``/``error``), the four order strings (null unless a JSON string),
     ``n_products`` (list length when ``products`` is a list), typed
@@ -43,6 +47,7 @@ def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int"
         *fields,
         F.when(F.col("_items").isNotNull(), F.size(F.col("_items"))).cast("int").alias("n_products"),
         products.alias("products"),
+        *([F.col("_obj").alias("sent")] if as_sent else []),
     )
     # The decoded values leave through a one-row generator while the record's
     # own columns pass beside it.  A later filter on a decoded column (error,
@@ -77,6 +82,8 @@ def valid_seq() -> Column:
 def current_orders(records: DataFrame) -> DataFrame:
     """One row per order id: the lake-valid record with the highest ``seq``.
 
+    Each column has its own ``max_by``, so the optimizer drops those that a
+    report does not use and a count of orders never moves their products.
     Replays share ``record_id`` and ``seq`` and are equal in every column, so
     ``max_by`` over ``seq`` needs no prior de-duplication; ``versions`` counts
     distinct valid record ids.  Two shuffles, by (order id, record id) for the
@@ -86,15 +93,14 @@ def current_orders(records: DataFrame) -> DataFrame:
     cannot push a filter below the decoding and evaluate it twice.
     """
     decoded = decode_records(records)
-    keep = ["seq", "record_id", "arrival_ts", "customer_id", "seller_id",
+    keep = ["record_id", "arrival_ts", "customer_id", "seller_id",
             "order_purchase_timestamp", "n_products", "products", "order_value"]
-    latest = F.max_by(F.struct(*keep), valid_seq())
+    latest = [F.max_by(c, valid_seq()).alias(c) for c in keep]
     versions = F.count_distinct(F.when(F.col("error").isNull(), F.col("record_id")))
     # Filter on the aggregate's output only: a filter on the grouping key would
     # be pushed down to the scan and decode every payload a second time.
-    resolved = (decoded.groupBy("order_id").agg(latest.alias("o"), versions.alias("versions"))
-                .where(F.col("o").isNotNull())
-                .select("order_id", "o.*", "versions"))
+    resolved = (decoded.groupBy("order_id").agg(F.max(valid_seq()).alias("seq"), *latest, versions.alias("versions"))
+                .where(F.col("seq").isNotNull()))
     return with_purchase_ts(resolved)
 
 

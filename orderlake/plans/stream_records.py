@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions import payload as P
 from orderlake.functions.timeparse import utc_date
 from orderlake.operators import records as R
 from orderlake.sources.tables import read_table
@@ -107,10 +108,14 @@ def partition_key_skew(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_transform_results(spark: SparkSession, base: str) -> DataFrame:
     """In-flight transform result per distinct record: ``Ok`` plus the valued order
-    re-encoded as base64 JSON, or ``ProcessingFailed`` with the payload unchanged."""
-    decoded = R.decode_records(_stream(spark, base))
-    valued = F.struct("order_id", "customer_id", "seller_id", "products", "order_value",
-                      "order_purchase_timestamp")
+    re-encoded as base64 JSON, or ``ProcessingFailed`` with the payload unchanged.
+
+    Values keep the types they were sent with: a numeric id stays a number."""
+    decoded = R.decode_records(_stream(spark, base), as_sent=True)
+    sent = F.col("sent")
+    products = F.transform(P.variant_list(sent["products"]), lambda item: F.struct(
+        *[F.call_function("variant_get", item, F.lit(f"$.{k}"), F.lit("variant")).alias(k) for k in P.PRODUCT_FIELDS]))
+    valued = F.struct(*[sent[k].alias(k) for k in R.ORDER_FIELDS], products.alias("products"), "order_value")
     body = F.to_json(valued, {"ignoreNullFields": "false"})
     encoded = F.regexp_replace(F.base64(F.encode(body, "UTF-8")), r"[\r\n]", "")
     ok = F.col("error").isNull()

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables, checkpoints or streaming progress put
 them under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-never on a machine-local path.  Only when a session has none (a laptop or a
-test) is a private folder created for it.
+never on a machine-local path.  Only a local session (a laptop or a test) that
+has none gets a private folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -64,6 +64,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a private one is made only when none is set."""
     root = checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="orderlake-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root

@@ -44,11 +44,13 @@ def write_partitioned(df: DataFrame, fmt: str, path: str, keys: tuple[str, ...])
     df.write.mode("append").format(fmt).partitionBy(*keys).save(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: str | None = None) -> str:
     """Registers an external catalog table over ``path``, discovering its schema and
-    partition folders from the files, and refreshes it so new files are seen."""
+    partition folders from the files, and refreshes it so new files are seen.  A
+    folder without rows has nothing to discover and gets ``schema``."""
     if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+        empty = schema and spark.read.schema(schema).format(fmt).load(path).isEmpty()
+        spark.sql(f"CREATE TABLE {name} {f'({schema})' if empty else ''} USING {fmt} LOCATION '{path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         try:
             spark.catalog.recoverPartitions(name)

@@ -104,6 +104,23 @@ def test_text_around_a_payload_is_an_error(spark, tmp_path):
     assert got == {"r1": "bad_base64", "r2": "bad_json", "r3": "bad_json"}
 
 
+def test_transform_results_keep_the_types_sent(spark, tmp_path):
+    item = {"product_code": 17, "product_name": None, "product_price": 3, "product_qty": 2}
+    order = dict(GOLDEN[1], order_id=8, customer_id=5, seller_id=None, products=[item])
+    _write_table(str(tmp_path), "order_stream", _stream_rows([_b64(order)]), STREAM_SCHEMA)
+    (row,) = stream_records.encode_transform_results(spark, str(tmp_path)).collect()
+    assert row.result == "Ok" and json.loads(base64.b64decode(row.data)) == dict(order, order_value=6)
+
+
+def test_warehouse_is_empty_when_no_line_was_staged(spark, tmp_path):
+    _write_table(str(tmp_path), "landing_objects", [_landing_rows("a", GOLDEN[2:3])], OBJECT_SCHEMA)
+    spark.createDataFrame([], "seller_id string, seller_name string, country_code string, joined_at timestamp, status string"
+                          ).write.parquet(f"{tmp_path}/seller_directory.parquet")
+    for query in (pipelines.staging_to_warehouse, pipelines.load_warehouse_bigint, pipelines.enrich_warehouse_orders):
+        found = query(spark, str(tmp_path))
+        assert found.count() == 0 and found.columns[:2] == ["order_id", "customer_id"]
+
+
 def test_long_chain_is_one_component(spark):
     from orderlake.operators.graph import connected_components
 
