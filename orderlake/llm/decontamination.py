@@ -193,10 +193,12 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, cov
                           for t, spans in zip(texts, hits["spans"])], dtype="object")
 
     hit_words = F.aggregate("hits.spans", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
-    found = find_passages(docs, benchmark, window)
-    return (found.where(hit_words <= coverage * F.col("hits.n_words"))
-            .withColumn("text", F.when(F.size("hits.spans") > 0, cut("text", "hits")).otherwise(F.col("text")))
-            .select(columns))
+    # Written first, so that a task never holds a scanning and a cutting Python worker
+    # at once, and only texts with passages go through the second.
+    found = saved(find_passages(docs, benchmark, window).where(hit_words <= coverage * F.col("hits.n_words")), "decontamination")
+    hit = F.size("hits.spans") > 0
+    return (found.where(~hit).select(columns)
+            .union(found.where(hit).withColumn("text", cut("text", "hits")).select(columns)))
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:
