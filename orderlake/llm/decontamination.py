@@ -185,7 +185,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, cov
     than ``coverage`` of its words lie in such spans.  Other documents, and null
     texts, stay as they are; the columns stay the same.
     """
-    columns = docs.columns
+    kept = [F.col("__hits").alias(c) if c == "hits" else F.col(c) for c in docs.columns]  # a column hits of the caller's own
+    docs = docs.withColumnRenamed("hits", "__hits")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, hits: pd.DataFrame) -> pd.Series:
@@ -197,8 +198,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, cov
     # at once, and only texts with passages go through the second.
     found = saved(find_passages(docs, benchmark, window).where(hit_words <= coverage * F.col("hits.n_words")), "decontamination")
     hit = F.size("hits.spans") > 0
-    return (found.where(~hit).select(columns)
-            .union(found.where(hit).withColumn("text", cut("text", "hits")).select(columns)))
+    return (found.where(~hit).select(kept)
+            .union(found.where(hit).withColumn("text", cut("text", "hits")).select(kept)))
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:

@@ -95,6 +95,16 @@ def test_benchmark_passages_equal_a_plain_search(spark):
             assert set(row.hits["items"]) == named
 
 
+def test_benchmark_passages_are_cut_out(spark):
+    item = " ".join(f"item{chr(97 + i)}" for i in range(12))
+    clean = " ".join(["plain", "words"] * 10)
+    rows = [(1, None, "x"), (2, "", "x"), (3, clean, None), (3, clean, None), (4, f"{clean} {item} end", "y"), (5, f"a {item}", "y")]
+    docs = spark.createDataFrame(rows, DOCS + ", hits string")
+    left = decontamination.remove_passages(docs, spark.createDataFrame([("i", item)], "item_id string, text string"))
+    assert left.dtypes == docs.dtypes and {r.hits for r in left.collect()} == {"x", "y", None}
+    assert sorted((r.doc_id, " ".join((r.text or "").split())) for r in left.collect()) == [(1, ""), (2, ""), (3, clean), (3, clean), (4, clean + " end")]
+
+
 def test_near_duplicate_components_equal_all_pairs(docs, texts):
     sets = []
     for text in texts:
