@@ -128,6 +128,15 @@ def test_repeated_passages_are_found_and_kept_once(docs, texts):
     assert 7 not in left and left[15] == texts[15] and left[0] is None
 
 
+def test_alignment_bridges_inserted_missing_and_adjacent_words():
+    own = np.arange(76, dtype=np.uint64)
+    fresh = np.arange(1000, 1010, dtype=np.uint64)
+    for lost, new in ((4, 5), (6, 6), (5, 4)):  # shingles that one inserted, two changed or one missing word replaces
+        other = np.concatenate([own[:36], fresh[:new], own[36 + lost:]])
+        assert repeated_passages.alike(own, other, 46, 0.8) == [(0, 75, 0)]
+        assert repeated_passages.alike(other, own, 46, 0.8) == [(0, len(other) - 1, 0)]
+
+
 def test_compact_windows_equal_all_stretches():
     values = np.random.default_rng(4).permutation(200).astype(np.uint64)
     stretches = {(a, a + 9 + int(np.argmin(values[a:a + 10])) - 9) for a in range(191)}
