@@ -137,6 +137,23 @@ def test_alignment_bridges_inserted_missing_and_adjacent_words():
         assert repeated_passages.alike(other, own, 46, 0.8) == [(0, len(other) - 1, 0)]
 
 
+def test_near_copies_of_a_passage_are_found_wherever_they_differ(spark):
+    rng = random.Random(9)
+    rows, edits = [], []
+    for at in range(1, 54):
+        words = sentence(rng, 55).split()
+        edits.append((words, [*words[:at], "changed", *words[at + 1:]]))
+    for _ in range(5):
+        words = sentence(rng, 400).split()
+        edits += [(words[:80], [*words[:40], "new", *words[40:80]]), (words[:80], [*words[:40], "two", "new", *words[42:80]]), (words[:80], words[:40] + words[41:80]),
+                  (words, [w for i, word in enumerate(words) for w in ([word, "new"] if i % 40 == 39 else [word])])]
+    for i, pair in enumerate(edits):
+        rows += [(2 * i + k, " ".join([sentence(rng, 30), *words, sentence(rng, 30)])) for k, words in enumerate(pair)]
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert set(found) == {2 * i + 1 for i in range(len(edits))}
+    assert all(found[2 * i + 1].last_word - found[2 * i + 1].first_word >= 0.9 * len(copy) - 2 for i, (_, copy) in enumerate(edits))
+
+
 def test_compact_windows_equal_all_stretches():
     values = np.random.default_rng(4).permutation(200).astype(np.uint64)
     stretches = {(a, a + 9 + int(np.argmin(values[a:a + 10])) - 9) for a in range(191)}
