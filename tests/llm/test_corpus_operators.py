@@ -137,6 +137,19 @@ def test_alignment_bridges_inserted_missing_and_adjacent_words():
         assert repeated_passages.alike(other, own, 46, 0.8) == [(0, len(other) - 1, 0)]
 
 
+def test_passages_are_found_beside_documents_with_a_part_of_them(spark):
+    rng = random.Random(8)
+    rows, wanted = [], set()
+    for k in range(0, 120, 4):
+        shared = sentence(rng, 60).split()
+        parts = shared[:45], shared[-45:], shared, shared
+        rows += [(k + i, " ".join([sentence(rng, 40), *part, sentence(rng, 40)])) for i, part in enumerate(parts)]
+        wanted.add((k + 3, k + 2))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == wanted
+    assert all(r.first_word <= 40 and r.last_word >= 99 for r in found)
+
+
 def test_near_copies_of_a_passage_are_found_wherever_they_differ(spark):
     rng = random.Random(9)
     rows, edits = [], []
