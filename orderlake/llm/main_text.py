@@ -193,7 +193,11 @@ def extract(page: str | None, paths: list[list[str]]) -> str:
                 if rest := [p[1:] for p in wanted if p[0] == child.label]:
                     follow(child, rest)
 
-    follow(parse(page), paths)
+    root = parse(page)
+    follow(root, paths)
+    if not blocks:
+        # A page of another template than those with the host's content.
+        read(root)
     return "\n\n".join(blocks)
 
 

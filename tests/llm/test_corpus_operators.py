@@ -209,6 +209,17 @@ def test_main_text(spark):
         assert row.text == (f"Title {row.page_id}\n\nOne & two three\n\nFour five" if row.page_id < 4 else "")
 
 
+def pages_text(spark, pages):
+    rows = [(i, f"http://one.org/{i}", page) for i, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_pages_of_a_host_can_have_different_templates(spark):
+    pages = ["<body><article><p>first story</article>", "<body><div><p>second story</div>", "<body><section>third story</section>"]
+    assert pages_text(spark, pages) == ["first story", "second story", "third story"]
+
+
 def test_toxic_segments_and_labels():
     found = toxicity.segments([(0, 2.0), (1, 2.0), (50, 3.0), (52, 1.0)], 0.5)
     assert [(a, b) for a, b, _ in found] == [(0, 1), (50, 52)] and found[1][2] == pytest.approx(3.5)
