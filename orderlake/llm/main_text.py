@@ -43,6 +43,7 @@ NAMES = {"ad", "ads", "advert", "advertisement", "adsbygoogle", "banner", "bread
          "cookie", "cookies", "consent", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
          "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 CONTENT = {"article", "main"}
+WHOLE = CONTENT | {"html", "body"}
 
 
 class Element:
@@ -55,10 +56,13 @@ class Element:
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """Tag and the known names among its class, id and role, so that running numbers do not tell elements apart."""
-    if not attributes:
+    """Tag and the known names among its class, id and role, so that running numbers do not tell elements apart.
+
+    Names on the page as a whole or on its article describe the layout, not what the element is.
+    """
+    if not attributes or tag in WHOLE:
         return tag
-    names = {n for found in ATTRIBUTE.findall(attributes) for n in re.split(r"[\W_]+", " ".join(found).lower()) if n in NAMES}
+    names = {n for found in ATTRIBUTE.findall(attributes) for n in "".join(found).lower().split() if n in NAMES}
     return ".".join([tag, *sorted(names)])
 
 
@@ -133,8 +137,7 @@ def align(a: dict, b: dict) -> dict:
 def content_paths(wrapper: dict) -> list[list[str]]:
     """Paths of the wrapper's elements that hold the main text.
 
-    These are its article or main elements.  A wrapper without any takes, from the
-    root down, the one child that has most of the text, as long as there is one.
+    These are its article or main elements, or the whole page if there are none.
     Elements that are aside by kind or name are passed over.
     """
     found: list[list[str]] = []
@@ -148,19 +151,7 @@ def content_paths(wrapper: dict) -> list[list[str]]:
                     look(child, [*path, label])
 
     look(wrapper, [])
-    if found:
-        return found
-    path, part = [], wrapper
-    while True:
-        sizes = {label: volume(child) for label, child in part["parts"].items() if not aside(label)}
-        best = max(sizes, key=sizes.get, default=None)
-        if best is None or part["parts"][best].get("repeated") or sizes[best] <= 0.6 * (sum(sizes.values()) + part["own"]) or not part["parts"][best]["parts"]:
-            return [path]
-        path, part = [*path, best], part["parts"][best]
-
-
-def volume(part: dict) -> int:
-    return part["own"] + sum(volume(child) for label, child in part["parts"].items() if not aside(label))
+    return found or [[]]
 
 
 def aside(label: str) -> bool:

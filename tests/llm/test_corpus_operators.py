@@ -220,6 +220,13 @@ def test_pages_of_a_host_can_have_different_templates(spark):
     assert pages_text(spark, pages) == ["first story", "second story", "third story"]
 
 
+def test_text_beside_the_largest_part_and_under_layout_names_stays(spark):
+    long, short = "long part " * 13, "short part " * 6
+    pages = [f"<body class='no-sidebar'><div><p>{long}</p></div><section><p>{short}</p></section>", "<body class='sidebar'><article class='post has-related related'><p>story</article>",
+             "<body><article><div class='ad-free'>kept</div><div class='wide ad'>gone</div></article>"]
+    assert pages_text(spark, pages) == [f"{long.strip()}\n\n{short.strip()}", "story", "kept"]
+
+
 def test_toxic_segments_and_labels():
     found = toxicity.segments([(0, 2.0), (1, 2.0), (50, 3.0), (52, 1.0)], 0.5)
     assert [(a, b) for a, b, _ in found] == [(0, 1), (50, 52)] and found[1][2] == pytest.approx(3.5)
