@@ -1,16 +1,14 @@
 """Main text of web pages through wrappers inferred for each host.
 
-A wrapper is a union-free regular expression over the pages of a host: a
-sequence of elements and text slots, in which an element can be optional or part
-of a repeated group.  It starts as one page and is aligned with the next ones.
-Where they differ, an element that one side lacks becomes optional, and
-elements that come again or in another order become a repeated group, so an
-element occurs once in its parent and a wrapper stays as small as the host's
-template.  Text that differs between pages becomes a slot.
+A wrapper is what the pages of a host have in common: its elements, in which
+siblings of one kind are a repeated group, and for each the text blocks that every
+page with such an element has.  It starts as one page and is aligned with the next
+ones.  A block that some page lacks or words differently is a slot and leaves the
+wrapper, so a wrapper stays as small as the host's template.
 
 Wrappers of parts of a host align like pages, so each task folds its own pages
-and only wrappers are shuffled.  The main text is what a page has in the slots
-of the wrapper's content.
+and only wrappers are shuffled.  The main text is what a page has in its article
+or main elements, or else anywhere, without what the wrapper knows as template.
 """
 
 from __future__ import annotations
@@ -44,6 +42,7 @@ NAMES = {"ad", "ads", "advert", "advertisement", "adsbygoogle", "banner", "bread
          "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 CONTENT = {"article", "main"}
 WHOLE = CONTENT | {"html", "body"}
+DIFFERENT = 3  # different pages that must share a text before it counts as template
 
 
 class Element:
@@ -102,56 +101,56 @@ def parse(page: str | None) -> Element:
     return root
 
 
-def wrapper_of(element: Element) -> dict:
-    """One page as a wrapper; equal and recurring siblings fold into repeated groups at once."""
-    wrapper = {"pages": 1, "text": None, "own": 0, "parts": {}}
-    words = " ".join("".join(c if isinstance(c, str) else " " for c in element.children).split())
-    if words:
-        wrapper["text"], wrapper["own"] = words[:80], len(words)
-    for child in element.children:
-        if isinstance(child, Element):
-            align_part(wrapper["parts"], child.label, wrapper_of(child), repeated=child.label in wrapper["parts"])
-    return wrapper
+def pieces(element: Element) -> Iterator[str | Element]:
+    """Text blocks and elements of an element in page order, without what is aside."""
+    line: list[str] = []
+    for child in [*element.children, None]:
+        if isinstance(child, str):
+            line.append(child)
+            continue
+        if block := " ".join(html.unescape("".join(line)).split()):
+            yield block
+        line = []
+        if child is not None and not aside(child.label):
+            yield child
+
+
+def print_of(block: str) -> int:
+    return zlib.crc32(block.encode("utf-8", "surrogatepass"))
+
 
+def wrapper_of(page: Element) -> dict:
+    """One page as a wrapper, with the prints of its blocks; siblings of one kind fold into one part."""
+    prints = []
 
-def align_part(parts: dict, label: str, new: dict, repeated: bool) -> None:
-    if label in parts:
-        parts[label] = align(parts[label], new) | {"repeated": repeated or parts[label].get("repeated", False)}
-    else:
-        parts[label] = new | {"repeated": repeated or new.get("repeated", False)}
+    def fold(element: Element, wrapper: dict) -> None:
+        for piece in pieces(element):
+            if isinstance(piece, str):
+                prints.append(print_of(piece))
+                wrapper["same"].append(prints[-1])
+            else:
+                fold(piece, wrapper["parts"].setdefault(piece.label, {"pages": whole, "same": [], "parts": {}}))
+
+    whole: list[int] = []
+    wrapper = {"pages": whole, "same": [], "parts": {}}
+    fold(page, wrapper)
+    whole.append(zlib.crc32(repr(prints).encode()))
+    return wrapper
 
 
 def align(a: dict, b: dict) -> dict:
-    """The wrapper of everything that ``a`` and ``b`` match."""
-    order_a, order_b = ([x for x in one["parts"] if x in other["parts"]] for one, other in ((a, b), (b, a)))
-    parts = dict(a["parts"])
-    for label, part in b["parts"].items():
-        # Shared elements in another order are members of one repeated group.
-        swapped = label in parts and order_a.index(label) != order_b.index(label)
-        align_part(parts, label, part, swapped or part.get("repeated", False))
-    for label in a["parts"].keys() ^ b["parts"].keys():
-        parts[label] = parts[label] | {"optional": True}
-    return {"pages": a["pages"] + b["pages"], "text": a["text"] if a["text"] == b["text"] else "", "own": a["own"] + b["own"], "parts": parts}
-
-
-def content_paths(wrapper: dict) -> list[list[str]]:
-    """Paths of the wrapper's elements that hold the main text.
-
-    These are its article or main elements, or the whole page if there are none.
-    Elements that are aside by kind or name are passed over.
-    """
-    found: list[list[str]] = []
+    """The wrapper of everything that ``a`` and ``b`` match; ``pages`` tells up to ``DIFFERENT`` pages apart."""
+    parts = a["parts"] | b["parts"]
+    for label in a["parts"].keys() & b["parts"].keys():
+        parts[label] = align(a["parts"][label], b["parts"][label])
+    return {"pages": sorted({*a["pages"], *b["pages"]})[:DIFFERENT], "same": sorted({*a["same"]} & {*b["same"]}), "parts": parts}
 
-    def look(part: dict, path: list[str]) -> None:
-        for label, child in part["parts"].items():
-            if not aside(label):
-                if label.partition(".")[0] in CONTENT:
-                    found.append([*path, label])
-                else:
-                    look(child, [*path, label])
 
-    look(wrapper, [])
-    return found or [[]]
+def template_of(wrapper: dict) -> dict:
+    """The parts of a wrapper with text that enough different pages share."""
+    parts = {label: found for label, part in wrapper["parts"].items() if (found := template_of(part))}
+    same = wrapper["same"] if len(wrapper["pages"]) >= DIFFERENT else []
+    return {"same": same, "parts": parts} if same or parts else {}
 
 
 def aside(label: str) -> bool:
@@ -159,41 +158,28 @@ def aside(label: str) -> bool:
     return tag in ASIDE or bool(names)
 
 
-def extract(page: str | None, paths: list[list[str]]) -> str:
-    """The text blocks of a page under the wrapper's content, with two line ends between them."""
-    blocks: list[str] = []
-
-    def read(element: Element) -> None:
-        line: list[str] = []
-        for child in [*element.children, None]:
-            if isinstance(child, str):
-                line.append(child)
-                continue
-            if block := " ".join(html.unescape("".join(line)).split()):
-                blocks.append(block)
-            line = []
-            if child is not None and not aside(child.label):
-                read(child)
-
-    def follow(element: Element, wanted: list[list[str]]) -> None:
-        if [] in wanted:
-            read(element)
-            return
-        for child in element.children:
-            if isinstance(child, Element):
-                if rest := [p[1:] for p in wanted if p[0] == child.label]:
-                    follow(child, rest)
-
-    root = parse(page)
-    follow(root, paths)
-    if not blocks:
-        # A page of another template than those with the host's content.
-        read(root)
-    return "\n\n".join(blocks)
+def extract(page: str | None, template: dict) -> str:
+    """The text blocks of a page that are not template text, with two line ends between them."""
+    everything: list[str] = []
+    content: list[str] = []
+
+    def read(element: Element, known: dict, within: bool) -> bool:
+        has_content = within
+        for piece in pieces(element):
+            if not isinstance(piece, str):
+                inside = within or piece.label in CONTENT
+                has_content |= read(piece, known.get("parts", {}).get(piece.label, {}), inside)
+            elif print_of(piece) not in known.get("same", ()):
+                everything.append(piece)
+                if within:
+                    content.append(piece)
+        return has_content
+
+    return "\n\n".join(content if read(parse(page), template, False) else everything)
 
 
 def infer_wrappers(pages: DataFrame, hosts_in_memory: int = 2_000, spread: int = 64) -> DataFrame:
-    """``host, paths``: for each host, where its wrapper has the main text, as JSON."""
+    """``host, template``: the text that the pages of each host share, by place, as JSON."""
     schema = "host string, part int, wrapper string"
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,12 +207,12 @@ def infer_wrappers(pages: DataFrame, hosts_in_memory: int = 2_000, spread: int =
         return pd.DataFrame({"host": [key[0]], "part": [0], "wrapper": [json.dumps(first)]}).astype(object)
 
     def locate(wrappers: pd.Series) -> pd.Series:
-        return wrappers.map(lambda w: json.dumps(content_paths(json.loads(w))))
+        return wrappers.map(lambda w: json.dumps(template_of(json.loads(w))))
 
     folded = pages.select("host", "html").mapInPandas(fold, schema)
     # A host with very many pages has its wrappers joined in two steps.
     joined = folded.groupBy("host", "part").applyInPandas(join, schema).groupBy("host").applyInPandas(join, schema)
-    return joined.select("host", F.pandas_udf(locate, "string")("wrapper").alias("paths"))
+    return joined.select("host", F.pandas_udf(locate, "string")("wrapper").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -242,11 +228,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     wrappers = saved(infer_wrappers(pages), "main_text")
 
     @F.pandas_udf("string")
-    def text(html_: pd.Series, paths: pd.Series) -> pd.Series:
-        known = {p: json.loads(p) for p in paths.unique()}
-        return pd.Series([extract(h, known[p]) for h, p in zip(html_, paths)], dtype="object")
+    def text(html_: pd.Series, templates: pd.Series) -> pd.Series:
+        known = {t: json.loads(t) for t in templates.unique()}
+        return pd.Series([extract(h, known[t]) for h, t in zip(html_, templates)], dtype="object")
 
-    found = pages.join(wrappers, "host").withColumn("text", text("html", "paths"))
+    found = pages.join(wrappers, "host").withColumn("text", text("html", "template"))
     return found.select(*(F.col("__host").alias(c) if c == "host" else F.col(c) for c in columns), "text")
 
 

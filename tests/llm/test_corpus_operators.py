@@ -227,6 +227,14 @@ def test_text_beside_the_largest_part_and_under_layout_names_stays(spark):
     assert pages_text(spark, pages) == [f"{long.strip()}\n\n{short.strip()}", "story", "kept"]
 
 
+def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
+    long = "the same opening of more than eighty characters, which a comparison of whole texts must not stop at: "
+    page = "<body><div>Menu of the site</div><article><div>Read our terms</div><p>{0}</p><p>Write to us</p></article>"
+    stories = [f"{long}story {i}" for i in range(4)]
+    assert pages_text(spark, [page.format(s) for s in stories]) == stories
+    assert pages_text(spark, [page.format("copy")] * 4) == ["Read our terms\n\ncopy\n\nWrite to us"] * 4
+
+
 def test_toxic_segments_and_labels():
     found = toxicity.segments([(0, 2.0), (1, 2.0), (50, 3.0), (52, 1.0)], 0.5)
     assert [(a, b) for a, b, _ in found] == [(0, 1), (50, 52)] and found[1][2] == pytest.approx(3.5)
