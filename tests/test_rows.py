@@ -351,3 +351,15 @@ def test_rerun_after_crash_before_commit_writes_nothing_twice(spark, tmp_path):
     if os.path.exists(f"{work}/ck/staging/commits/.0.crc"):
         os.remove(f"{work}/ck/staging/commits/.0.crc")
     assert run() == 3
+
+
+def test_products_of_the_longest_order_fit_in_flat_columns(spark):
+    from orderlake.operators.wide import current_wide_orders, widen_products
+
+    product = "struct<product_code:string,product_name:string,product_price:int,product_qty:int>"
+    long = [(f"c{i}", f"n{i}", i, 1) for i in range(1, 13)]
+    changes = spark.createDataFrame([("a", 1, long + long), ("a", 2, long), ("b", 1, long[:1])], f"order_id string, seq long, products array<{product}>")
+    wide = widen_products(current_wide_orders(changes))
+    rows = {r.order_id: r for r in wide.collect()}
+    assert "product_code_13" not in wide.columns and rows["a"].product_code_12 == "c12" and rows["a"].product_name_1 == "n1"
+    assert rows["b"].product_price_1 == 1 and rows["b"].product_code_2 is None
