@@ -157,9 +157,11 @@ def test_near_copies_of_a_passage_are_found_wherever_they_differ(spark):
         words = sentence(rng, 55).split()
         edits.append((words, [*words[:at], "changed", *words[at + 1:]]))
     for _ in range(5):
+        for new, lost in ((["new"], 0), (["two", "new"], 2), ([], 1)):
+            words = sentence(rng, 80).split()
+            edits.append((words, words[:40] + new + words[40 + lost:]))
         words = sentence(rng, 400).split()
-        edits += [(words[:80], [*words[:40], "new", *words[40:80]]), (words[:80], [*words[:40], "two", "new", *words[42:80]]), (words[:80], words[:40] + words[41:80]),
-                  (words, [w for i, word in enumerate(words) for w in ([word, "new"] if i % 40 == 39 else [word])])]
+        edits.append((words, [w for i, word in enumerate(words) for w in ([word, "new"] if i % 40 == 39 else [word])]))
     for i, pair in enumerate(edits):
         rows += [(2 * i + k, " ".join([sentence(rng, 30), *words, sentence(rng, 30)])) for k, words in enumerate(pair)]
     found = {r.doc_id: r for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
