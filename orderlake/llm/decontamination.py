@@ -24,9 +24,14 @@ _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 HITS = "n_words long, spans array<struct<first:int, last:int>>, items array<string>"
 
 
+def lowered(text: str) -> str:
+    """``text`` with A-Z in lower case and every other character, and so every place, as it was."""
+    return text.lower() if text.isascii() else text.translate(_LOWER)
+
+
 def words_of(text: str | None) -> list[str]:
     """Words with A-Z in lower case; no words in a null text."""
-    return WORD.findall(text.translate(_LOWER) if not text.isascii() else text.lower()) if text else []
+    return WORD.findall(lowered(text)) if text else []
 
 
 class Passages:
@@ -203,8 +208,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, cov
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the words of the spans and what stands between them."""
-    places = [m.span() for m in WORD.finditer(text)]
+    """``text`` without the words of the spans and what stands between them.
+
+    Words are numbered as :func:`words_of` finds them."""
+    places = [m.span() for m in WORD.finditer(lowered(text))]
     kept, at = [], 0
     for first, last in spans:
         kept.append(text[at:places[first][0]])

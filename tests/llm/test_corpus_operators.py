@@ -105,6 +105,15 @@ def test_benchmark_passages_are_cut_out(spark):
     assert sorted((r.doc_id, " ".join((r.text or "").split())) for r in left.collect()) == [(1, ""), (2, ""), (3, clean), (3, clean), (4, clean + " end")]
 
 
+def test_passages_are_cut_from_texts_with_capitals_and_accents(spark):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    shown = [item, item.upper(), item.title()]
+    rows = [(i, text.replace("[item]", shown[i % 3])) for i, text in enumerate(
+        ["NASA ESA [item] tail END", "A Word before it [item] END after the LAST", "École ÀB été naïve İX [item] Ünder ß É", "X1Y2 Zz-Q [item], OK THEN so it IS"] * 3)]
+    left = decontamination.remove_passages(spark.createDataFrame(rows, DOCS), spark.createDataFrame([("i", item)], "item_id string, text string"), coverage=1)
+    assert {r.doc_id: r.text for r in left.collect()} == {i: text.replace(shown[i % 3], "") for i, text in rows}
+
+
 def test_near_duplicate_components_equal_all_pairs(docs, texts):
     sets = []
     for text in texts:
