@@ -26,7 +26,7 @@ GROUP = ["shorter", "prefix", "suffix"]
 NEAR = "word string, n long, n_near long, form string, form_n long"
 
 
-def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 7, held: int = 500_000) -> DataFrame:
+def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 7, held: int = 200_000) -> DataFrame:
     """``word, n``: how often each word of at least ``min_letters`` letters occurs in all texts.
 
     Words are runs of Latin letters with A-Z in lower case; null and empty texts
@@ -228,7 +228,8 @@ def group_variants(words: DataFrame, min_n: int = 2, times: int = 10) -> DataFra
     """
     if times < 2:
         raise ValueError("a form has to be more frequent than its variants")
-    near = saved(near_words(words.where(F.col("n") >= min_n)), "spelling_near_words")
+    words = saved(words.where(F.col("n") >= min_n), "spelling_words")
+    near = saved(near_words(words), "spelling_near_words")
     enough = F.col("form_n") >= times * F.col("n")
     chosen = near.select("word", F.when(enough, F.col("form")).alias("form"), "n", "n_near", F.when(enough, F.col("form_n")).alias("form_n"))
     return chosen.join(_roots(chosen.where("form is not null")), "word", "left").select(
