@@ -60,7 +60,7 @@ def landed_orders(fragments: DataFrame, sql_type: str = "int") -> DataFrame:
               .when(items.isNotNull() & ~P.items_are_valued(items, sql_type), F.lit("bad_products")))
     return fragments.select(
         "*",
-        *[P.string_value(obj[k]).alias(k) for k in ("order_id", "customer_id", "seller_id",
+        *[P.text_value(obj[k]).alias(k) for k in ("order_id", "customer_id", "seller_id",
                                                     "order_purchase_timestamp")],
         stored.alias("order_value"), items.alias("items"), reason.alias("reason"))
 

@@ -20,14 +20,15 @@ ORDER_FIELDS = ("order_id", "customer_id", "seller_id", "order_purchase_timestam
 
 
 def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int",
-                   as_sent: bool = False) -> DataFrame:
+                   as_sent: bool = False, only_strings: bool = False) -> DataFrame:
     """Adds the decoded order to each record, row by row (replays are not removed).
 
     With ``as_sent`` there is also ``sent``, the parsed object with the types its
     values had in the payload.
 
     Added columns: ``error`` (first failing lake rule or null), ``status``
-    (``ok``/``error``), the four order strings (null unless a JSON string),
+    (``ok``/``error``), the four order fields as text (a numeric id keeps its
+    digits; with ``only_strings`` it is null),
     ``n_products`` (list length when ``products`` is a list), typed
     ``products`` and ``order_value`` (set only for lake-valid records).
     """
@@ -40,7 +41,8 @@ def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int"
     error = P.lake_error(F.col(data), F.col("_text"), F.col("_obj"), F.col("_items"))
     staged = staged.select("*", error.alias("error"))
     products = F.when(F.col("error").isNull(), P.typed_products(F.col("_items"), sql_type))
-    fields = [P.string_value(F.col("_obj")[k]).alias(k) for k in ORDER_FIELDS]
+    text = P.string_value if only_strings else P.text_value
+    fields = [text(F.col("_obj")[k]).alias(k) for k in ORDER_FIELDS]
     decoded = F.struct(
         F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         F.col("error"),

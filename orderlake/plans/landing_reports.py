@@ -37,7 +37,7 @@ def late_staging_lines(spark: SparkSession, base: str) -> DataFrame:
     frags = L.landed_fragments(L.order_objects(_objects(spark, base))).where(F.col("obj").isNotNull())
     timed = frags.select(
         "last_modified",
-        hour_start(parse_utc_timestamp(P.string_value(F.col("obj")["order_purchase_timestamp"]))).alias("purchase_hour"),
+        hour_start(parse_utc_timestamp(P.text_value(F.col("obj")["order_purchase_timestamp"]))).alias("purchase_hour"),
         F.coalesce(F.size(P.variant_list(F.col("obj")["products"])), F.lit(0)).alias("n_lines"),
     ).where(F.col("purchase_hour").isNotNull())
     delay_us = F.unix_micros("last_modified") - (F.unix_micros("purchase_hour") + F.lit(3_600_000_000))
@@ -54,10 +54,10 @@ def landing_current_orders(spark: SparkSession, base: str) -> DataFrame:
     frags = L.landed_fragments(L.order_objects(_objects(spark, base))).where(F.col("obj").isNotNull())
     obj = F.col("obj")
     versions = frags.select(
-        P.string_value(obj["order_id"]).alias("order_id"), "object_key", "position", "last_modified",
-        P.string_value(obj["customer_id"]).alias("customer_id"),
-        P.string_value(obj["seller_id"]).alias("seller_id"),
-        P.string_value(obj["order_purchase_timestamp"]).alias("order_purchase_timestamp"),
+        P.text_value(obj["order_id"]).alias("order_id"), "object_key", "position", "last_modified",
+        P.text_value(obj["customer_id"]).alias("customer_id"),
+        P.text_value(obj["seller_id"]).alias("seller_id"),
+        P.text_value(obj["order_purchase_timestamp"]).alias("order_purchase_timestamp"),
         F.size(P.variant_list(obj["products"])).alias("n_products_raw"),
         P.variant_list(obj["products"]).isNotNull().alias("is_list"),
         P.number_value(obj["order_value"]).alias("stored_value"),
@@ -87,7 +87,7 @@ def landing_value_mismatches(spark: SparkSession, base: str) -> DataFrame:
     numeric = F.coalesce(F.forall(items, lambda x: price(x).isNotNull() & qty(x).isNotNull()), F.lit(False))
     computed = F.aggregate(items, F.lit(0.0).cast("double"), lambda acc, x: acc + price(x) * qty(x))
     checked = frags.select(
-        "object_key", "position", P.string_value(obj["order_id"]).alias("order_id"),
+        "object_key", "position", P.text_value(obj["order_id"]).alias("order_id"),
         P.number_value(obj["order_value"]).alias("stored_value"),
         F.when(numeric, computed).alias("computed_value"))
     return checked.where(F.col("stored_value").isNotNull() & F.col("computed_value").isNotNull()

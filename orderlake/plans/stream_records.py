@@ -25,7 +25,7 @@ def decode_order_records(spark: SparkSession, base: str) -> DataFrame:
     The payload is decoded before de-duplication so the shuffle carries only
     the small decoded columns, never the raw payload.
     """
-    decoded = R.decode_records(_stream(spark, base))
+    decoded = R.decode_records(_stream(spark, base), only_strings=True)
     return R.distinct_records(decoded.select(
         "record_id", "seq", "status", "error", "order_id", "customer_id", "seller_id",
         "order_purchase_timestamp", "n_products"))

@@ -1,4 +1,4 @@
-"""Sinks: landing JSON, error output, hour-partitioned staging Parquet, warehouse tables.
+"""Sinks: error output, hour-partitioned staging Parquet, warehouse tables.
 
 Streaming sinks use Spark's file sink, which commits each micro-batch in its
 ``_spark_metadata`` log, so a restarted query never adds a batch twice and
@@ -11,24 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-LANDING_BUCKETS = 64
-
-
-def landing_writer(landed: DataFrame, buckets: int = LANDING_BUCKETS,
-                   per_order_folders: bool = False) -> DataStreamWriter:
-    """Landing JSON grouped by order.
-
-    By default orders are grouped into ``buckets`` hash folders of their id
-    (one folder per order would mean one file per order at scale); each record
-    keeps its exact ``orders/order_id_<id>`` prefix as a column.  With
-    ``per_order_folders`` every prefix gets its own folder.
-    """
-    if per_order_folders:
-        return landed.writeStream.format("json").partitionBy("landing_prefix")
-    bucketed = landed.withColumn("landing_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
-    return bucketed.writeStream.format("json").partitionBy("landing_bucket")
-
-
 def error_writer(errors: DataFrame) -> DataStreamWriter:
     """Rejected records with raw payload and reason, as JSON, apart from valid output."""
     return errors.writeStream.format("json")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.streams import read_records
+
 # Declared schemas of the raw order-flow tables (Spark DDL).
 ORDER_STREAM_SCHEMA = (
     "record_id string, seq bigint, shard_id string, partition_key string, "
@@ -86,21 +88,23 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     """
     if max_files_per_trigger and max_bytes_per_trigger:
         raise ValueError("cap a micro-batch by files or by bytes, not both")
-    path = table_path(base, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    options = file_options(spark, base, name)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    single = (reader.option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false").parquet(base))
+        options["maxBytesPerTrigger"] = str(int(max_bytes_per_trigger))
+    stream = read_records(spark, "parquet", options, SCHEMAS[name])
     # A table kept in one file feeds each micro-batch through one task; spread
     # payload tables over the session's cores before they are decoded.
-    if name in PAYLOAD_TABLES:
-        return single.repartition(spark.sparkContext.defaultParallelism)
-    return single
+    if name in PAYLOAD_TABLES and "pathGlobFilter" in options:
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
+def file_options(spark: SparkSession, base: str, name: str) -> dict[str, str]:
+    """Options of a file stream that follows one table, be it a file or a folder of files."""
+    path = table_path(base, name)
+    return {"path": path} if is_directory(spark, path) else {"path": base, "pathGlobFilter": f"{name}.parquet"}
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -284,20 +284,19 @@ def test_sessions_cross_time_buckets_for_a_hot_key(spark):
 
 
 def test_land_orders_buffers_by_time_and_size(spark, tmp_path):
+    from orderlake.sources.files import read_landing_json
     from orderlake.sources.tables import stream_table
     from orderlake.streaming import jobs as J
 
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     _write_table(src, "order_stream", _stream_rows([_b64(o) for o in GOLDEN]), STREAM_SCHEMA)
     records = stream_table(spark, src, "order_stream", max_bytes_per_trigger=64 * 1024 * 1024)
-    queries = J.start_land_orders(records, f"{out}/landing", f"{out}/errors", f"{out}/ck", every="1 second")
+    query = J.start_land_orders(records, f"{out}/landing", f"{out}/errors", f"{out}/ck", every="1 second")
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
-    landed = spark.read.schema(J.LANDED_SCHEMA).json(f"{out}/landing")
+        query.stop()
+    landed = read_landing_json(spark, f"{out}/landing", J.LANDED_SCHEMA)
     assert sorted(r.record_id for r in landed.collect()) == ["r1", "r2", "r3", "r4", "r5"]
     assert {r.landing_prefix for r in landed.collect()} >= {"orders/order_id_007", "orders/order_id_o1"}
 
