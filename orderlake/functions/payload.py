@@ -15,6 +15,9 @@ The lake rules, checked in this order (the first failure is the reason):
 ``bad_products``   ``products`` is null or not a list, or an item is not an
                    object whose ``product_price`` and ``product_qty`` are JSON
                    integers in int range
+
+The serving table asks for more: every product also has the keys
+``product_code`` and ``product_name``, else the reason is ``unnamed_product``.
 """
 
 from __future__ import annotations
@@ -105,6 +108,12 @@ def items_are_valued(items: Column, sql_type: str = "int") -> Column:
         F.lit(False))
 
 
+def items_are_named(items: Column) -> Column:
+    """True when every item has the keys ``product_code`` and ``product_name``; their values may be null."""
+    has = lambda item, key: F.call_function("variant_get", item, F.lit(f"$.{key}"), F.lit("variant")).isNotNull()
+    return F.forall(items, lambda item: has(item, "product_code") & has(item, "product_name"))
+
+
 def typed_products(items: Column, sql_type: str = "int") -> Column:
     """Typed product structs in list order; other item keys are dropped."""
     return F.transform(items, lambda x: F.struct(

@@ -46,42 +46,52 @@ def landed_fragments(objects: DataFrame, keep: tuple[str, ...] = ("last_modified
 def landed_orders(fragments: DataFrame, sql_type: str = "int") -> DataFrame:
     """Parsed landing orders with a rejection reason.
 
-    ``reason`` is ``bad_json`` for a cut or unparsable fragment,
-    ``bad_order_value`` when the stored value is not an integer of
-    ``sql_type``, ``bad_products`` when a product's price or quantity is not;
-    null for a kept object.  ``items`` is the product list (null when absent
-    or not a list).
+    ``reason`` is null for a kept object, ``bad_json`` for a cut or unparsable
+    fragment, and else names the first field that is not an integer of
+    ``sql_type``: ``product_price`` or ``product_qty`` in any product, then
+    ``order_value``.  ``items`` is the product list (null when absent or not a list).
     """
     obj = F.col("obj")
     items = P.variant_list(obj["products"])
     stored = P.int_value(obj["order_value"], sql_type)
+    wrong = lambda field: F.exists(items, lambda item: P.int_field(item, field, sql_type).isNull())
     reason = (F.when(obj.isNull(), F.lit("bad_json"))
-              .when(stored.isNull(), F.lit("bad_order_value"))
-              .when(items.isNotNull() & ~P.items_are_valued(items, sql_type), F.lit("bad_products")))
+              .when(wrong("product_price"), F.lit("product_price"))
+              .when(wrong("product_qty"), F.lit("product_qty"))
+              .when(stored.isNull(), F.lit("order_value")))
     return fragments.select(
         "*",
         *[P.text_value(obj[k]).alias(k) for k in ("order_id", "customer_id", "seller_id",
-                                                    "order_purchase_timestamp")],
+                                                  "order_purchase_timestamp")],
         stored.alias("order_value"), items.alias("items"), reason.alias("reason"))
 
 
-def staging_lines(objects: DataFrame, sql_type: str = "int") -> DataFrame:
-    """Kept landing orders flattened to one row per product, with UTC hour keys.
+def checked_orders(objects: DataFrame, sql_type: str = "int") -> DataFrame:
+    """Every parsed order of the objects with its typed products, its place and the reason that keeps it from staging.
 
-    Repeats and copies are kept; an order with an empty or missing list gives
-    no line.  Measures are ``sql_type`` (``int``, or ``bigint`` to keep values
-    beyond int range).
+    Cut or unparsable fragments are left out; they count in ``position``.
     """
     orders = landed_orders(landed_fragments(order_objects(objects)), sql_type)
-    kept = orders.where(F.col("reason").isNull())
-    lines = kept.select(
-        "order_id", "customer_id", "seller_id", "order_value", "order_purchase_timestamp",
-        F.inline(P.typed_products(F.col("items"), sql_type)))
-    flat = lines.select(*STAGING_COLUMNS)
-    return with_time_partitions(flat)
+    return orders.where("reason IS NULL OR reason <> 'bad_json'").select(
+        "object_key", "position", "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"), "order_id", "customer_id", "seller_id",
+        "order_value", "order_purchase_timestamp", P.typed_products(F.col("items"), sql_type).alias("products"))
 
 
-def rejected_objects(objects: DataFrame, sql_type: str = "int") -> DataFrame:
-    """Landing fragments that cannot be staged, with object key, position, reason and text."""
-    orders = landed_orders(landed_fragments(order_objects(objects)), sql_type)
-    return orders.where(F.col("reason").isNotNull()).select("object_key", "position", "reason", "raw")
+def order_lines(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Checked orders without a reason, flattened to one row per product, with UTC hour keys.
+
+    Repeats and copies are kept; an order with an empty or missing list gives no line.
+    """
+    lines = orders.where("reason IS NULL").select("order_id", "customer_id", "seller_id", "order_value", "order_purchase_timestamp", *keep,
+                                                  F.inline("products"))
+    return with_time_partitions(lines.select(*STAGING_COLUMNS, *keep))
+
+
+def rejected_orders(orders: DataFrame) -> DataFrame:
+    """Checked orders that cannot be staged, with object key, position, reason and text."""
+    return orders.where("reason IS NOT NULL").select("object_key", "position", "reason", "raw")
+
+
+def staging_lines(objects: DataFrame, sql_type: str = "int") -> DataFrame:
+    """The staging lines of landing objects.  Measures are ``sql_type`` (``int``, or ``bigint`` to keep values beyond int range)."""
+    return order_lines(checked_orders(objects, sql_type))

@@ -20,11 +20,12 @@ ORDER_FIELDS = ("order_id", "customer_id", "seller_id", "order_purchase_timestam
 
 
 def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int",
-                   as_sent: bool = False, only_strings: bool = False) -> DataFrame:
+                   as_sent: bool = False, only_strings: bool = False, serving: bool = False) -> DataFrame:
     """Adds the decoded order to each record, row by row (replays are not removed).
 
     With ``as_sent`` there is also ``sent``, the parsed object with the types its
-    values had in the payload.
+    values had in the payload.  With ``serving`` there is ``serving_error``, the first
+    failing rule of the serving table or null.
 
     Added columns: ``error`` (first failing lake rule or null), ``status``
     (``ok``/``error``), the four order fields as text (a numeric id keeps its
@@ -50,6 +51,8 @@ def decode_records(records: DataFrame, data: str = "data", sql_type: str = "int"
         F.when(F.col("_items").isNotNull(), F.size(F.col("_items"))).cast("int").alias("n_products"),
         products.alias("products"),
         *([F.col("_obj").alias("sent")] if as_sent else []),
+        *([F.when(F.col("error").isNotNull(), F.col("error")).when(~P.items_are_named(F.col("_items")), F.lit("unnamed_product"))
+           .alias("serving_error")] if serving else []),
     )
     # The decoded values leave through a one-row generator while the record's
     # own columns pass beside it.  A later filter on a decoded column (error,

@@ -1,29 +1,18 @@
-"""Sinks: error output, hour-partitioned staging Parquet, warehouse tables.
-
-Streaming sinks use Spark's file sink, which commits each micro-batch in its
-``_spark_metadata`` log, so a restarted query never adds a batch twice and
-readers see only committed files.  Each folder has exactly one writer.
-"""
+"""Sinks: partitioned lake files, catalog tables and the final SQL step."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-def error_writer(errors: DataFrame) -> DataStreamWriter:
-    """Rejected records with raw payload and reason, as JSON, apart from valid output."""
-    return errors.writeStream.format("json")
-
-
-def staging_writer(lines: DataFrame, keys: tuple[str, ...]) -> DataStreamWriter:
-    """Staging lines appended as Parquet partitioned by the purchase-hour keys."""
-    return lines.writeStream.format("parquet").partitionBy(*keys)
 
+def write_partitioned(df: DataFrame, fmt: str, path: str, keys: tuple[str, ...], mode: str = "append", files: int = 4) -> None:
+    """Writes in a caller-chosen format, partitioned by ``keys``, with at most ``files`` files for each partition.
 
-def write_partitioned(df: DataFrame, fmt: str, path: str, keys: tuple[str, ...]) -> None:
-    """Batch append in a caller-chosen format, partitioned by ``keys``."""
-    df.write.mode("append").format(fmt).partitionBy(*keys).save(path)
+    Rows of one partition meet in a few tasks first, so a write of many tasks does
+    not leave a small file from each of them in every folder.
+    """
+    part = F.pmod(F.xxhash64(*[c for c in df.columns if c not in keys]), F.lit(files))
+    df.repartition(*keys, part).write.mode(mode).format(fmt).partitionBy(*keys).save(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: str | None = None) -> str:

@@ -89,6 +89,7 @@ def decoded_records(base: str) -> pd.DataFrame:
             order_id=_str(obj, "order_id"), customer_id=_str(obj, "customer_id"),
             seller_id=_str(obj, "seller_id"), order_purchase_timestamp=_str(obj, "order_purchase_timestamp"),
             n_products=len(prods) if isinstance(prods, list) else None,
+            named=ok and all("product_code" in p and "product_name" in p for p in prods),
             lines=lines, order_value=sum(a * b for _, _, a, b in lines) if ok else None))
     return pd.DataFrame(out)
 

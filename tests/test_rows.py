@@ -187,7 +187,8 @@ def _landing_rows(prefix, orders, cut_tail=""):
 
 def test_landing_to_staging_handles_each_file_once(spark, tmp_path):
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
-    _write_table(src, "landing_objects", [_landing_rows("a", GOLDEN[:2], cut_tail="{\"order_id\": \"z")],
+    broken = dict(GOLDEN[1], products=[{"product_price": 4, "product_qty": 1.5}])
+    _write_table(src, "landing_objects", [_landing_rows("a", [*GOLDEN[:2], broken], cut_tail="{\"order_id\": \"z")],
                  OBJECT_SCHEMA)
     from orderlake.sources.tables import stream_table
     from orderlake.streaming import jobs as J
@@ -202,7 +203,7 @@ def test_landing_to_staging_handles_each_file_once(spark, tmp_path):
     _write_table(src, "landing_objects", [_landing_rows("b", GOLDEN[3:4])], OBJECT_SCHEMA, part="part-1")
     assert run() == 5  # only the new file's two lines are added
     quarantined = spark.read.json(f"{work}/q").collect()
-    assert [(r.reason, r.position) for r in quarantined] == [("bad_json", 3)]
+    assert [(r.reason, r.position, json.loads(r.raw)["order_id"]) for r in quarantined] == [("product_qty", 3, "o2")]
 
 
 def test_stream_dedup_keeps_state_across_runs(spark, tmp_path):
