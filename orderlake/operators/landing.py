@@ -95,3 +95,12 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
 def staging_lines(objects: DataFrame, sql_type: str = "int") -> DataFrame:
     """The staging lines of landing objects.  Measures are ``sql_type`` (``int``, or ``bigint`` to keep values beyond int range)."""
     return order_lines(checked_orders(objects, sql_type))
+
+
+def failure_records(objects: DataFrame) -> DataFrame:
+    """One row per line of the delivery-failure objects that is a JSON object: its place, the
+    time it was written, ``obj`` (the object) and ``raw_data`` (the record that was not delivered, as text)."""
+    failures = objects.where(F.col("object_key").startswith(ERROR_PREFIX))
+    lines = failures.select("object_key", "last_modified", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line"))
+    parsed = lines.select("object_key", (F.col("pos") + 1).cast("int").alias("position"), "last_modified", P.json_object(F.col("line")).alias("obj"))
+    return parsed.where("obj IS NOT NULL").withColumn("raw_data", P.text_value(F.col("obj")["rawData"]))

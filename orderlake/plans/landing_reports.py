@@ -96,19 +96,15 @@ def landing_value_mismatches(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_failure_records(spark: SparkSession, base: str) -> DataFrame:
     """Each record of the delivery-failure objects, with its error and decoded payload."""
-    objects = _objects(spark, base).where(F.col("object_key").startswith(L.ERROR_PREFIX))
-    lines = objects.select("object_key", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line"))
-    parsed = lines.select("object_key", (F.col("pos") + 1).cast("int").alias("position"),
-                          P.json_object(F.col("line")).alias("obj")).where(F.col("obj").isNotNull())
+    parsed = L.failure_records(_objects(spark, base))
     obj = F.col("obj")
-    raw = P.text_value(obj["rawData"])
     return parsed.select(
         "object_key", "position",
         P.text_value(obj["errorCode"]).alias("error_code"),
         P.text_value(obj["errorMessage"]).alias("error_message"),
         F.call_function("try_variant_get", obj["attemptsMade"], F.lit("$"), F.lit("int")).alias("attempts"),
-        raw.alias("raw_data"),
-        P.decode_text(raw).alias("raw_text"))
+        "raw_data",
+        P.decode_text(F.col("raw_data")).alias("raw_text"))
 
 
 def landing_file_size_profile(spark: SparkSession, base: str) -> DataFrame:
