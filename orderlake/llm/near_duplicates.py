@@ -32,6 +32,9 @@ MATCHES = 2  # coordinates that similar documents share: at 0.85, fewer happens
 _ODD = np.random.default_rng(20).integers(1, 2**63, COORDINATES * FOLDED + SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+REMEMBERED = 250_000  # words whose hashes a task keeps
+
+
 class WordHashes(dict):
     """64-bit hashes of the words met so far."""
 
@@ -54,7 +57,7 @@ def shingle_hashes(text: str | None, words: WordHashes) -> np.ndarray:
     found = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     if not found:
         return np.empty(0, dtype=np.uint64)
-    if len(words) > 1_000_000:
+    if len(words) > REMEMBERED:
         words.clear()
     h = np.fromiter(map(words.__getitem__, found), dtype=np.uint64, count=len(found))
     size = min(SHINGLE, len(h))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import work_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # where this session's saved tables lie
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``base``."""
@@ -21,4 +25,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Removes the files of a table that :func:`saved` wrote in this session, once nothing reads it any more."""
+    jvm, context = table.sparkSession._jvm, table.sparkSession._jsc
+    folder = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    folder.getFileSystem(context.hadoopConfiguration()).delete(folder, True)
