@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.remembered import remembered
 from orderlake.llm.tables import read_table, saved
 from orderlake.operators.graph import connected_components
 
@@ -81,7 +82,7 @@ def sign(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, print_a, print_b, signature``; equal sets have equal prints."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
+        words = remembered("word hashes", WordHashes)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
@@ -105,7 +106,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordHashes()
+        words = remembered("word hashes", WordHashes)
         for batch in batches:
             yield pd.Series([shingle_hashes(t, words).view(np.int64) for t in batch], dtype="object")
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+
+from orderlake.llm.remembered import remembered
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"  # the vocabulary's word pattern
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")  # letters that normalisation leaves as they are
@@ -54,7 +55,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, _SPACE.split(text)))
 
 
-@lru_cache(maxsize=1)
 def remembered_ids(definition: str) -> WordIds:
     """The parts met by all tasks of one Python worker so far."""
-    return WordIds(definition)
+    return remembered(definition, lambda: WordIds(definition))
