@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import read_table
+from orderlake.llm.remembered import remembered
+from orderlake.llm.tables import read_table, saved
 
 _WORD = re.compile(r"[^\W\d_]+")
 STEMS = (6, 5, 4)  # lengths of word beginnings that are evidence of their own
@@ -72,9 +74,9 @@ def segments(scores: list[tuple[int, float]], gap: float) -> list[tuple[int, int
 class Scorer(dict):
     """Reads texts under a model; as a dictionary it remembers the evidence of words."""
 
-    def __init__(self, model: ToxicityModel, remembered: int = 800_000):
+    def __init__(self, model: ToxicityModel, held: int = 250_000):
         super().__init__()
-        self.model, self.remembered = model, remembered
+        self.model, self.held = model, held
 
     def __missing__(self, word: str) -> float:
         known = self.model.evidence
@@ -83,7 +85,7 @@ class Scorer(dict):
 
     def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words and the maximal toxic segments of a whole text."""
-        if len(self) > self.remembered:
+        if len(self) > self.held:
             self.clear()
         words = _WORD.findall(text.lower()) if text else []
         scores = list(map(self.__getitem__, words))
@@ -149,16 +151,19 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary:
     known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = remembered("toxic words", lambda: {0: Counter(), 1: Counter()})
         for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                # Once per document, so that a word repeated in one text isn't much evidence.
-                seen[int(toxic > 0)].update({u for w in set(_WORD.findall((text or "").lower())) for u in units(w)})
-            both = sorted(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"unit": both, "toxic": [seen[1][u] for u in both], "clean": [seen[0][u] for u in both]})
-
-    counts = (known.mapInPandas(count, "unit string, toxic long, clean long").groupBy("unit")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+            for at in range(0, len(batch), 1000):
+                for text, toxic in zip(batch["text"][at:at + 1000], batch["toxic"][at:at + 1000]):
+                    # Once per document, so that a word repeated in one text isn't much evidence.
+                    seen[int(toxic > 0)].update({u for w in set(_WORD.findall((text or "").lower())) for u in units(w)})
+                both = sorted(seen[0].keys() | seen[1].keys())
+                yield pd.DataFrame({"unit": both, "toxic": [seen[1][u] for u in both], "clean": [seen[0][u] for u in both]})
+                seen[0].clear()
+                seen[1].clear()
+
+    counts = saved(known.mapInPandas(count, "unit string, toxic long, clean long").groupBy("unit")
+                   .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxic_words")
     sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not sums[0]:
         return ToxicityModel({}, gap, 1.0, intercept=-5.0)
@@ -173,9 +178,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary:
     decay = decay_in_clean_text(rates, chosen["unit"].map(evidence).to_numpy(float), gap)
     model = ToxicityModel(evidence, gap, decay)
 
+    run = uuid.uuid4()
+
     @F.pandas_udf("double")
     def surprise(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(model)
+        scorer = remembered(run, lambda: Scorer(model))
         for batch in batches:
             yield pd.Series([scorer.surprise(t) for t in batch], dtype="float64")
 
@@ -186,10 +193,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, the probability that a text is toxic; null and empty texts get the lowest."""
+    run = uuid.uuid4()
 
     @F.pandas_udf("double")
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(model)
+        scorer = remembered(run, lambda: Scorer(model))
         for batch in batches:
             yield pd.Series([scorer.probability(t) for t in batch], dtype="float64")
 
