@@ -67,7 +67,7 @@ def redrive_failures(objects: DataFrame, lake: DataFrame, landing: str, outcomes
         delivered = F.col("outcome") == "delivered"
         try:
             write_by_prefix(checked.where(delivered).select(*ORDER_FIELDS, "products", "order_value", prefix("orders", ["order_id"]).alias("landing_prefix")),
-                            landing, "orders", ["order_id"], f"redrive-{batch_id}")
+                            landing, "orders", ["order_id"], f"redrive-{batch_id}", folders=False)
             checked.select("object_key", "position", "outcome", "order_id", "order_value", F.when(~delivered, F.col("raw_data")).alias("raw_data")).write.mode(
                 "overwrite").json(f"{outcomes}/{BATCH_COLUMN}={batch_id}")
         finally:
