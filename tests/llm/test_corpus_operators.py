@@ -1,10 +1,11 @@
 """The corpus operators against plain versions of themselves, on small made-up rows."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -261,6 +262,51 @@ def test_classifiers_on_held_out_documents(spark):
     assert (named.lang == named.lang_pred).mean() > 0.98
 
 
+def language_runs(texts):
+    """All discounted shares of a Kneser-Ney model with four characters, counted plainly."""
+    counts = {4: Counter(("\0\0\0" + t)[i:i + 4] for t in texts for i in range(len(t)))}
+    for size in (3, 2, 1):
+        counts[size] = Counter(run[1:] for run in counts[size + 1])
+    shares = {}
+    for size, runs in counts.items():
+        once, twice = (sum(n == k for n in runs.values()) for k in (1, 2))
+        discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once + twice else 0.1
+        for run, n in runs.items():
+            shares[run] = (n - discount) / sum(m for other, m in runs.items() if other[:-1] == run[:-1])
+    return shares
+
+
+def plain_log_prob(shares, run):
+    if not run:
+        return -16 * math.log(2)
+    rest = 1 - sum(s for other, s in shares.items() if len(other) == len(run) and other[:-1] == run[:-1])
+    return math.log(shares.get(run, 0) + rest * math.exp(plain_log_prob(shares, run[1:])))
+
+
+def test_language_models_against_plain_counts(spark):
+    texts = {"x": ["abab abba", "baab ab", "cab"], "y": ["dodo odd", "od"]}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate((lang, t) for lang in texts for t in texts[lang])]
+    models, _, _ = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for text in ["abba cab", "odd", "zebra do"]:
+        for k, lang in enumerate(models.languages):
+            shares = language_runs(texts[lang])
+            cost = -sum(plain_log_prob(shares, ("\0\0\0" + text)[i:i + 4]) for i in range(len(text))) / len(text)
+            assert models.entropies([text])[0, k] == pytest.approx(cost, rel=1e-4)
+    # A much larger third language changes nothing for the others.
+    rng = random.Random(5)
+    large = [(100 + i, "".join(rng.choices("abcdefgh ", k=400)), "z") for i in range(200)]
+    more, _, _ = language_id.learn(spark.createDataFrame(rows + large, "doc_id long, text string, lang string"))
+    assert more.languages == ["x", "y", "z"]
+    assert np.array_equal(more.entropies(["abba odd"])[:, :2], models.entropies(["abba odd"]))
+
+
+def test_languages_without_labels_or_letters(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en"), (3, "12", None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = language_id.identify_language(docs, *language_id.learn(rows)).select("language.*").collect()
+        assert [tuple(r) for r in found] == [("und", 0.0, True)] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     definition = token_counts.read_model(None, "word_bpe_49k.json").decode()
