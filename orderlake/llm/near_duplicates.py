@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.remembered import remembered
-from orderlake.llm.tables import read_table, saved
+from orderlake.llm.tables import portions, read_table, saved
 from orderlake.operators.graph import connected_components
 
 SHINGLE = 5
@@ -81,36 +81,34 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 def sign(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, print_a, print_b, signature``; equal sets have equal prints."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered("word hashes", WordHashes)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                sets = [shingle_hashes(t, words) for t in part["text"]]
-                full = [i for i, s in enumerate(sets) if len(s)]
-                signed = [None] * len(sets)
-                for i, row in zip(full, signatures([sets[i] for i in full]).view(np.int64) if full else []):
-                    signed[i] = row
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].astype("Int64").to_numpy(), "n_shingles": [len(s) for s in sets],
-                    "print_a": np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                    "print_b": np.array([(s * s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                    "signature": signed})
-
-    return docs.select("doc_id", "text").mapInPandas(
+        for part in portions(batches):
+            sets = [shingle_hashes(t, words) for t in part["text"].to_pylist()]
+            full = [i for i, s in enumerate(sets) if len(s)]
+            signed = [None] * len(sets)
+            for i, row in zip(full, signatures([sets[i] for i in full]).view(np.int64) if full else []):
+                signed[i] = row
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part["doc_id"].cast(pa.int64()), "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
+                "print_a": np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
+                "print_b": np.array([(s * s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
+                "signature": pa.array(signed, pa.list_(pa.int64()))})
+
+    return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, print_a long, print_b long, signature array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, shingles`` with the whole sets."""
 
-    @F.pandas_udf("array<long>")
-    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered("word hashes", WordHashes)
-        for batch in batches:
-            yield pd.Series([shingle_hashes(t, words).view(np.int64) for t in batch], dtype="object")
+        for part in portions(batches):
+            found = [shingle_hashes(t, words).view(np.int64) for t in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"].cast(pa.int64()), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", sets("text").alias("shingles"))
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import work_dir
@@ -30,6 +32,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return table
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices, so that only a few texts at a time become Python strings."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def discard(table: DataFrame) -> None:
     """Removes the files of a table that :func:`saved` wrote in this session, once nothing reads it any more."""
     jvm, context = table.sparkSession._jvm, table.sparkSession._jsc

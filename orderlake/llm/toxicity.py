@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.remembered import remembered
-from orderlake.llm.tables import read_table, saved
+from orderlake.llm.tables import portions, read_table, saved
 
 _WORD = re.compile(r"[^\W\d_]+")
 STEMS = (6, 5, 4)  # lengths of word beginnings that are evidence of their own
@@ -101,18 +102,18 @@ class Scorer(dict):
         return 1 / (1 + math.exp(-x))
 
 
-def word_evidence(counts: pd.DataFrame, prior: float, certainty: float) -> dict[str, float]:
-    """Log-odds of ``unit, toxic, clean`` counts that lie ``certainty`` deviations above zero."""
-    toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
-    n_toxic, n_clean = toxic.sum(), clean.sum()
+def word_evidence(counts: DataFrame, n_toxic: int, n_clean: int, prior: float, certainty: float) -> DataFrame:
+    """The rows of ``unit, toxic, clean`` whose log-odds lie ``certainty`` deviations above zero, with these as ``sure``.
+
+    ``n_toxic`` and ``n_clean`` are the sums of the counts.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
     alpha = prior * (toxic + clean)  # the Dirichlet prior: all documents' frequencies, at a tenth of their weight
-    odds = lambda n, all_: np.log((n + alpha) / (all_ + alpha.sum() - n - alpha))
+    odds = lambda n, total: F.log((n + alpha) / (total + prior * (n_toxic + n_clean) - n - alpha))
     delta = odds(toxic, n_toxic) - odds(clean, n_clean)
-    deviation = np.sqrt(1 / (toxic + alpha) + 1 / (clean + alpha))
+    deviation = F.sqrt(1 / (toxic + alpha) + 1 / (clean + alpha))
     # What is certain of the log-odds, so that rare words count for less.
-    sure = delta - deviation
-    keep = (delta > certainty * deviation) & (sure > 0.5)
-    return dict(zip(counts["unit"][keep], sure[keep].tolist()))
+    return counts.withColumn("sure", delta - deviation).where((delta > certainty * deviation) & (F.col("sure") > 0.5))
 
 
 def decay_in_clean_text(rates: np.ndarray, scores: np.ndarray, gap: float) -> float:
@@ -137,12 +138,12 @@ def fit_logistic(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary: int = 200_000,
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
           prior: float = 0.1, certainty: float = 3.0, gap: float = 0.5) -> ToxicityModel:
     """A model from the labelled documents of ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most ``sample`` labelled documents are read, those whose ids have the
-    smallest hashes, and the ``vocabulary`` most one-sided words are kept.  Rows
+    smallest hashes; of their words, all that are evidence are kept.  Rows
     without a label or an id teach nothing.  Without any toxic example every text
     gets the same low score.
     """
@@ -150,41 +151,35 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = remembered("toxic words", lambda: {0: Counter(), 1: Counter()})
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                for text, toxic in zip(batch["text"][at:at + 1000], batch["toxic"][at:at + 1000]):
-                    # Once per document, so that a word repeated in one text isn't much evidence.
-                    seen[int(toxic > 0)].update({u for w in set(_WORD.findall((text or "").lower())) for u in units(w)})
-                both = sorted(seen[0].keys() | seen[1].keys())
-                yield pd.DataFrame({"unit": both, "toxic": [seen[1][u] for u in both], "clean": [seen[0][u] for u in both]})
-                seen[0].clear()
-                seen[1].clear()
-
-    counts = saved(known.mapInPandas(count, "unit string, toxic long, clean long").groupBy("unit")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, 1000):
+            seen = {0: Counter(), 1: Counter()}
+            for text, toxic in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
+                # Once per document, so that a word repeated in one text isn't much evidence.
+                seen[int(toxic > 0)].update({u for w in set(_WORD.findall((text or "").lower())) for u in units(w)})
+            both = list(seen[0].keys() | seen[1].keys())
+            yield pa.RecordBatch.from_pydict({"unit": pa.array(both, pa.string()), "toxic": pa.array([seen[1][u] for u in both], pa.int64()),
+                                              "clean": pa.array([seen[0][u] for u in both], pa.int64())})
+
+    counts = saved(known.mapInArrow(count, "unit string, toxic long, clean long").groupBy("unit")
                    .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxic_words")
     sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not sums[0]:
         return ToxicityModel({}, gap, 1.0, intercept=-5.0)
-    rest = pd.DataFrame({"unit": [""], "toxic": [sums[0]], "clean": [sums[1]]})
-    strong = counts.where("toxic >= 3").orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "unit").limit(vocabulary).toPandas()
-    rest[["toxic", "clean"]] -= strong[["toxic", "clean"]].sum()
-    table = pd.concat([strong, rest], ignore_index=True)
-    evidence = word_evidence(table, prior, certainty)
-    evidence.pop("", None)
-    chosen = strong[strong["unit"].isin(evidence.keys()) & ~strong["unit"].str.endswith("*")]
+    strong = word_evidence(counts, *sums, prior, certainty).orderBy("unit").toPandas()
+    evidence = dict(zip(strong["unit"], strong["sure"].tolist()))
+    chosen = strong[~strong["unit"].str.endswith("*")]
     rates = (chosen["clean"].to_numpy(float) + 0.5) / (sums[1] + 0.5 * len(chosen) + 1)
     decay = decay_in_clean_text(rates, chosen["unit"].map(evidence).to_numpy(float), gap)
     model = ToxicityModel(evidence, gap, decay)
 
     run = uuid.uuid4()
 
-    @F.pandas_udf("double")
-    def surprise(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def surprise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = remembered(run, lambda: Scorer(model))
         for batch in batches:
-            yield pd.Series([scorer.surprise(t) for t in batch], dtype="float64")
+            yield pa.array([scorer.surprise(t.as_py()) for t in batch], pa.float64())
 
     seen = known.select(surprise("text").alias("x"), "toxic").toPandas()
     model.intercept, model.slope = fit_logistic(np.log1p(seen["x"].to_numpy()), seen["toxic"].to_numpy() > 0)
@@ -195,11 +190,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, the probability that a text is toxic; null and empty texts get the lowest."""
     run = uuid.uuid4()
 
-    @F.pandas_udf("double")
-    def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = remembered(run, lambda: Scorer(model))
         for batch in batches:
-            yield pd.Series([scorer.probability(t) for t in batch], dtype="float64")
+            yield pa.array([scorer.probability(t.as_py()) for t in batch], pa.float64())
 
     return docs.withColumn("toxicity", probability("text"))
 
