@@ -22,6 +22,7 @@ from orderlake.llm.tables import read_table, saved
 ORDER = 4
 UNKNOWN = "und"
 SLICE = 1_000_000  # characters handled at a time
+SHARPNESS = [0.5 * 2 ** k for k in range(10)]  # those that are tried
 EDGE, GAP = 0, 1  # codes of a text's edge and of what stands between words
 
 
@@ -174,24 +175,31 @@ def run_shares(counts: DataFrame, detail: float = 100.0) -> DataFrame:
     return kept.join(contexts, ["lang", "size", "context"]).select("lang", "size", "gram", ((F.col("n") - F.col("discount")) / F.col("in_context")).alias("share"))
 
 
-def learn(docs: DataFrame, calibration: int = 2_000) -> tuple[LanguageModels, float, float]:
+def learn(docs: DataFrame) -> tuple[LanguageModels, float, float]:
     """Models of the languages of ``docs(doc_id, text, lang)``, with how to read their scores.
 
-    Every text is counted; :func:`run_shares` says what a model keeps.  ``calibration`` documents,
-    those with the smallest id hashes, give the sharpness that turns entropies
-    into probabilities and the entropy beyond which a text fits no language.
+    Every text is counted; :func:`run_shares` says what a model keeps.  Every text is then scored, which gives
+    the sharpness that turns entropies into probabilities and the entropy beyond which a text fits no language.
     """
     models = LanguageModels(run_shares(saved(count_runs(docs), "language_id")).toPandas())
-    picked = docs.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "lang").limit(calibration)
-    known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("lang", entropies_of(models)("text").alias("costs")).toPandas()
-    known = known[known["costs"].map(lambda c: c is not None and not np.isnan(c[0]))]
-    if known.empty:
+    if not models.languages:
+        return models, 1.0, np.inf
+
+    @F.pandas_udf("own double, fits array<double>")
+    def calibrate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, langs in batches:
+            costs, right = models.entropies(texts.tolist()), langs.map(models.languages.index).to_numpy()
+            rows = np.arange(len(right))
+            fits = np.stack([np.log(posterior(costs, s)[rows, right] + 1e-6) for s in SHARPNESS], axis=1)
+            yield pd.DataFrame({"own": costs[rows, right], "fits": list(fits)})
+
+    known = docs.where(F.col("lang").isin(models.languages) & F.col("text").isNotNull()).select(calibrate("text", "lang").alias("c")).select("c.*")
+    # Rounded costs keep the exact percentiles' table small, however many texts there are.
+    found = known.where(~F.isnan("own")).agg(F.percentile(F.round("own", 4), [0.5, 0.75]).alias("own"), *[F.avg(F.col("fits")[i]) for i in range(len(SHARPNESS))]).first()
+    if found["own"] is None:
         return models, 1.0, np.inf
-    costs = np.stack(known["costs"].to_numpy())
-    right = known["lang"].map(models.languages.index).to_numpy()
-    sharpness = max((0.5 * 2 ** k for k in range(10)), key=lambda s: np.log(posterior(costs, s)[range(len(right)), right] + 1e-6).mean())
-    own = costs[range(len(right)), right]
-    return models, sharpness, float(np.median(own) + 6 * (np.quantile(own, 0.75) - np.median(own)) + 0.1)
+    half, most = found["own"]
+    return models, SHARPNESS[int(np.argmax(found[1:]))], half + 6 * (most - half) + 0.1
 
 
 def posterior(costs: np.ndarray, sharpness: float) -> np.ndarray:

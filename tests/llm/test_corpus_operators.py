@@ -300,6 +300,18 @@ def test_language_models_against_plain_counts(spark):
     assert np.array_equal(more.entropies(["abba odd"])[:, :2], models.entropies(["abba odd"]))
 
 
+def test_every_text_counts_for_how_language_scores_are_read(spark):
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("abcd " if i % 2 else "cdef ", k=12)), "xy"[i % 2]) for i in range(2_600)]
+    models, sharpness, limit = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    costs = models.entropies([text for _, text, _ in rows])
+    right = [models.languages.index(lang) for _, _, lang in rows]
+    own = costs[range(len(rows)), right]
+    assert limit == pytest.approx(np.median(own) + 6 * (np.quantile(own, 0.75) - np.median(own)) + 0.1, abs=1e-3)
+    fits = {s: np.log(language_id.posterior(costs, s)[range(len(rows)), right] + 1e-6).mean() for s in language_id.SHARPNESS}
+    assert sharpness == max(fits, key=fits.get)
+
+
 def test_languages_without_labels_or_letters(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en"), (3, "12", None)], "doc_id long, text string, lang string")
     for rows in (docs, docs.limit(0)):
