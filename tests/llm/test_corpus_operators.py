@@ -179,6 +179,25 @@ def test_near_copies_of_a_passage_are_found_wherever_they_differ(spark):
     assert all(found[2 * i + 1].last_word - found[2 * i + 1].first_word >= 0.9 * len(copy) - 2 for i, (_, copy) in enumerate(edits))
 
 
+def test_a_repeated_word_joins_only_texts_that_share_a_passage(spark):
+    rng = random.Random(10)
+    words = repeated_passages.WordHashes()
+    laughs = [" ".join([*(f"a{i}b{n}" for n in range(40)), *["ha"] * rng.randrange(14, 40), *(f"c{i}d{n}" for n in range(40))]) for i in range(40)]
+    keys = [set(repeated_passages.posted_parts(repeated_passages.shingles_in_order(t, words), 46, 18)[0].tolist()) for t in laughs]
+    assert not any(a & b for a, b in combinations(keys, 2))
+    shared = []
+    for word in (["ha"], ["ha", "ho"], ["x", "y", "z"]):
+        start, end = sentence(rng, 16), sentence(rng, 16)
+        middle = (word * 30)[:30]
+        shared += [([start, *middle, end], [start, *middle, end]),
+                   ([*middle, "one", rest := sentence(rng, 20)], [*middle, "two", rest]),
+                   ((word * 60)[:60], (word * 80)[:80])]
+    rows = [(2 * i + k, " ".join([sentence(rng, 30), *part, sentence(rng, 30)])) for i, pair in enumerate(shared) for k, part in enumerate(pair)]
+    rows += [(100 + i, t) for i, t in enumerate(laughs)]
+    found = {(r.doc_id, r.source_id) for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(2 * i + 1, 2 * i) for i in range(len(shared))}
+
+
 def test_compact_windows_equal_all_stretches():
     values = np.random.default_rng(4).permutation(200).astype(np.uint64)
     stretches = {(a, a + 9 + int(np.argmin(values[a:a + 10])) - 9) for a in range(191)}
