@@ -198,6 +198,27 @@ def test_a_repeated_word_joins_only_texts_that_share_a_passage(spark):
     assert found == {(2 * i + 1, 2 * i) for i in range(len(shared))}
 
 
+def test_a_passage_in_many_documents_has_one_row_in_each(spark):
+    rng = random.Random(11)
+    passage, line = sentence(rng, 60), sentence(rng, 16)
+    rows = [(i, " ".join([sentence(rng, 30), passage, sentence(rng, 40), line, sentence(rng, 40)])) for i in range(12)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.source_id, r.first_word, r.last_word) for r in found) == [(i, 0, 30, 89) for i in range(1, 12)]
+
+
+def test_a_window_amid_new_text_is_in_no_passage():
+    def reached(length, *new):
+        fresh = np.zeros(length, dtype=bool)
+        for first, last in new:
+            fresh[first:last] = True
+        return repeated_passages.within_reach(fresh, np.array([60], dtype=np.int32), 46, 0.8).tolist()
+
+    assert reached(200, (0, 55), (75, 200)) == []  # a line
+    assert reached(200, (0, 40), (86, 200)) == [60]  # a passage
+    assert reached(66, (30, 35)) == [60]  # with one changed word
+    assert reached(66, (13, 18), (28, 33), (43, 48)) == []  # with too many
+
+
 def test_compact_windows_equal_all_stretches():
     values = np.random.default_rng(4).permutation(200).astype(np.uint64)
     stretches = {(a, a + 9 + int(np.argmin(values[a:a + 10])) - 9) for a in range(191)}
