@@ -206,6 +206,14 @@ def test_a_passage_in_many_documents_has_one_row_in_each(spark):
     assert sorted((r.doc_id, r.source_id, r.first_word, r.last_word) for r in found) == [(i, 0, 30, 89) for i in range(1, 12)]
 
 
+def test_a_long_repetition_is_found_beside_a_passage_that_begins_it(spark):
+    rng = random.Random(12)
+    start = sentence(rng, 60)
+    texts = [" ".join([start, *["ha"] * 30]), " ".join([sentence(rng, 30), *["ha"] * 300]), " ".join([start, *["ha"] * 300])]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), DOCS)).where("doc_id = 2").collect()
+    assert {w for r in found for w in range(r.first_word, r.last_word + 1)} == set(range(360))
+
+
 def test_a_window_amid_new_text_is_in_no_passage():
     def reached(length, *new):
         fresh = np.zeros(length, dtype=bool)
