op9_language_id: score each text once, and group its characters by hashing

Symptom: naming the languages of 0.1 GB of documents took 956 task seconds a GB, 731 of them in Python.
Evidence: scoring ran twice over most texts, once to learn how to read the scores (47 s) and once to name languages (28 s); in a profile of scoring, sorting the character runs took half of the time.
Fix: the scores are saved as a small table that both steps read, and equal character runs are found with pandas' factorize instead of a full sort. The scores of 3,000 documents are equal to the last bit.
Effect: at 0.6 GB of input CPU 1010 -> 437 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.24 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8296 -> 3040 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 12.37 GB, longest task 111 -> 50 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 458 -> 337 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -14,7 +14,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import read_table, saved
@@ -134,7 +134,7 @@ class LanguageModels:
             owner = np.array(owners)[owner]
             length += np.bincount(owner, minlength=len(texts))
             letters |= np.bincount(owner, last(grams, 1) > GAP, minlength=len(texts)) > 0
-            different, place = np.unique(grams, return_inverse=True)
+            place, different = pd.factorize(grams, sort=True)
             for k, model in enumerate(self.models):
                 cost[:, k] -= np.bincount(owner, model.score(different)[place], minlength=len(texts))
         return np.where(letters[:, None], cost / np.maximum(length, 1)[:, None], np.nan)
@@ -175,25 +175,31 @@ def run_shares(counts: DataFrame, detail: float = 100.0) -> DataFrame:
     return kept.join(contexts, ["lang", "size", "context"]).select("lang", "size", "gram", ((F.col("n") - F.col("discount")) / F.col("in_context")).alias("share"))
 
 
-def learn(docs: DataFrame) -> tuple[LanguageModels, float, float]:
+def count_languages(docs: DataFrame) -> LanguageModels:
+    """Models of the languages of ``docs(text, lang)``, from every text; :func:`run_shares` says what a model keeps."""
+    return LanguageModels(run_shares(saved(count_runs(docs), "language_id")).toPandas())
+
+
+def learn(docs: DataFrame, models: LanguageModels | None = None) -> tuple[LanguageModels, float, float]:
     """Models of the languages of ``docs(doc_id, text, lang)``, with how to read their scores.
 
-    Every text is counted; :func:`run_shares` says what a model keeps.  Every text is then scored, which gives
-    the sharpness that turns entropies into probabilities and the entropy beyond which a text fits no language.
+    Every text is scored, which gives the sharpness that turns entropies into probabilities and the entropy
+    beyond which a text fits no language.  Texts are not counted again if their ``models`` are there
+    already, nor scored again if ``docs`` have :func:`text_entropies` under these as ``entropies``.
     """
-    models = LanguageModels(run_shares(saved(count_runs(docs), "language_id")).toPandas())
+    models = models or count_languages(docs)
     if not models.languages:
         return models, 1.0, np.inf
 
     @F.pandas_udf("own double, fits array<double>")
     def calibrate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, langs in batches:
-            costs, right = models.entropies(texts.tolist()), langs.map(models.languages.index).to_numpy()
+        for entropies, langs in batches:
+            costs, right = np.stack(entropies), langs.map(models.languages.index).to_numpy()
             rows = np.arange(len(right))
             fits = np.stack([np.log(posterior(costs, s)[rows, right] + 1e-6) for s in SHARPNESS], axis=1)
             yield pd.DataFrame({"own": costs[rows, right], "fits": list(fits)})
 
-    known = docs.where(F.col("lang").isin(models.languages) & F.col("text").isNotNull()).select(calibrate("text", "lang").alias("c")).select("c.*")
+    known = docs.where(F.col("lang").isin(models.languages)).select(calibrate(text_entropies(docs, models), "lang").alias("c")).select("c.*")
     # Rounded costs keep the exact percentiles' table small, however many texts there are.
     found = known.where(~F.isnan("own")).agg(F.percentile(F.round("own", 4), [0.5, 0.75]).alias("own"), *[F.avg(F.col("fits")[i]) for i in range(len(SHARPNESS))]).first()
     if found["own"] is None:
@@ -207,20 +213,24 @@ def posterior(costs: np.ndarray, sharpness: float) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def entropies_of(models: LanguageModels):
+def text_entropies(docs: DataFrame, models: LanguageModels) -> Column:
+    """The entropies of each ``text`` under all languages, or the column ``entropies`` of ``docs`` that have it."""
+    if "entropies" in docs.columns:
+        return F.col("entropies")
+
     @F.pandas_udf("array<double>")
     def entropies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(list(models.entropies(batch.tolist())), dtype="object")
 
-    return entropies
+    return entropies("text")
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, sharpness: float, limit: float) -> DataFrame:
     """``docs`` with ``language``: its name, a score from 0 to 1, and whether the text fits no known language.
 
     Null texts and texts without a letter are ``und`` with score 0, and fit none;
-    so are all texts if the models know no language.
+    so are all texts if the models know no language.  ``docs`` may have :func:`text_entropies` as ``entropies`` instead of texts.
     """
     if not models.languages:
         return docs.withColumn("language", F.struct(F.lit(UNKNOWN).alias("name"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")))
@@ -228,7 +238,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, sharpness: float,
     @F.pandas_udf("name string, score double, rejected boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            costs = models.entropies(batch.tolist())
+            costs = np.stack(batch)
             empty = np.isnan(costs[:, 0])
             costs[empty] = 0
             best = costs.argmin(axis=1)
@@ -237,7 +247,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, sharpness: float,
                 "score": np.where(empty, 0.0, posterior(costs, sharpness).max(axis=1)),
                 "rejected": empty | (costs.min(axis=1) > limit)})
 
-    return docs.withColumn("language", identify("text"))
+    return docs.withColumn("language", identify(text_entropies(docs, models)))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -247,6 +257,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
-    named = identify_language(docs.select("doc_id", "text"), *learn(docs.where(~held_out)))
+    models = count_languages(docs.where(~held_out))
+    # Scoring costs the most by far, so each text is scored once for both steps.
+    scored = saved(docs.select("doc_id", "lang", text_entropies(docs, models).alias("entropies")), "language_id")
+    named = identify_language(scored, *learn(scored.where(~held_out), models))
     return named.select("doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"),
                         "language.score", "language.rejected")

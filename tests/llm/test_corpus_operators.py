@@ -358,6 +358,25 @@ def test_every_text_counts_for_how_language_scores_are_read(spark):
     assert limit == pytest.approx(np.median(own) + 6 * (np.quantile(own, 0.75) - np.median(own)) + 0.1, abs=1e-3)
     fits = {s: np.log(language_id.posterior(costs, s)[range(len(rows)), right] + 1e-6).mean() for s in language_id.SHARPNESS}
     assert sharpness == max(fits, key=fits.get)
+    # Texts without letters, and scores that are there already, change nothing.
+    more = spark.createDataFrame(rows + [(3_000, None, "x"), (3_001, "12", "y"), (3_002, "", "x"), (3_003, "abc", None)], "doc_id long, text string, lang string")
+    scored = more.select("doc_id", "lang", language_id.text_entropies(more, models).alias("entropies"))
+    for docs in (more, scored):
+        assert language_id.learn(docs, models)[1:] == (sharpness, pytest.approx(limit, abs=1e-3))
+    found = [language_id.identify_language(docs, models, sharpness, limit).orderBy("doc_id").select("language.*").collect() for docs in (more, scored)]
+    assert found[0] == found[1] and [r.name for r in found[0][-4:-1]] == ["und"] * 3
+
+
+def test_each_document_is_scored_once_for_its_language(spark, tmp_path):
+    # Made-up texts, some of them null, without letters or without a language.
+    rows = [(i, None if i % 7 == 0 else "12" if i % 7 == 1 else ["the old dog ran", "der alte hund lief"][i % 2], [None, "en", "de"][i % 3 and i % 2 + 1])
+            for i in range(400)]
+    for name, docs in (("labelled", rows), ("unlabelled", [(i, text, None) for i, text, _ in rows])):
+        spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = language_id.document_languages(spark, f"{tmp_path}/{name}")
+        assert "text" not in found._jdf.queryExecution().analyzed().toString()
+        right = {i: (["en", "de"][i % 2] if name == "labelled" and i % 7 > 1 else "und") for i, _, _ in rows}
+        assert {r.doc_id: r.lang_pred for r in found.collect()} == right
 
 
 def test_languages_without_labels_or_letters(spark):
