op2_token_counts: look each word up once, and encode new words together

Symptom: counting the tokens of 0.51 GB of documents took 308 task seconds a GB, 270 of them in Python.
Evidence: in a profile, every word was searched in the remembered counts three times, and each text's few new words had an encoder call of their own; calls for 50 words cost 1.7 times as much per word as calls for 500.
Fix: a word is searched once, and the new words of successive texts are encoded in one call when there are about 10,000 of them.
Effect: at 0.6 GB of input CPU 509 -> 364 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4430 -> 2325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 134 -> 59 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 282 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -46,32 +46,59 @@ class PieceCounter(dict):
             not any(re.search(f"[^{SPACE}]{SPACE}", self.encoder.id_to_piece(i)) for i in ids)
             and self.encoder.normalize(" a  b ") == f"{SPACE * 2}a{SPACE * 2}b{SPACE}")
 
-    def total(self, words: list[str]) -> int:
-        """The counts of ``words``, each encoded alone, added up."""
-        new = [w for w in set(words) if w not in self]
+    def learn(self, words: Iterable[str]) -> None:
+        """Encodes each of ``words`` alone and remembers its count."""
+        if len(self) > self.remembered:
+            self.clear()
+        new = set(words)
         short = [w for w in new if len(w) <= self.window]
         self.update(zip(short, map(len, self.encoder.encode(short, num_threads=1))))
         self.update((w, self.spliced(w)) for w in new if len(w) > self.window)
-        return sum(map(self.__getitem__, words))
 
-    def count(self, text: str | None) -> int:
+    def look_up(self, text: str | None) -> tuple[int, list[str]]:
+        """The count of a text without its new words, and these words, as often as they occur."""
         if not text:
-            return 0
+            return 0, []
         text = text.replace(SPACE, " ")
         if len(text) > self.window:
-            return self.spliced(text)
+            return self.spliced(text), []
         if not self.splits_at_spaces:
-            return len(self.encoder.encode(text))
-        if len(self) > self.remembered:
-            self.clear()
-        words = text.split(" ")
-        if "" not in words:
-            return self.total(words)
-        # The encoder itself puts one space before what it gets, so each word
-        # after the first gives up one of its own.
-        first, *rest = _WORDS.findall(text)
-        lone = rest.count(" ")
-        return self.total([first, *(w[1:] for w in rest if w != " ")]) + lone
+            return len(self.encoder.encode(text)), []
+        words, lone = text.split(" "), 0
+        if "" in words:
+            # The encoder itself puts one space before what it gets, so each word
+            # after the first gives up one of its own.
+            first, *rest = _WORDS.findall(text)
+            lone = rest.count(" ")
+            words = [first, *(w[1:] for w in rest if w != " ")]
+        found = list(map(self.get, words))
+        new = [w for w, n in zip(words, found) if n is None] if None in found else []
+        return lone + sum(filter(None, found)), new
+
+    def counts(self, texts: Iterable[str | None], together: int = 10_000) -> list[int]:
+        """The count of each text.  About ``together`` new words are encoded in one call, as calls for a few words cost more."""
+        totals, waiting, size = [], [], 0
+
+        def finish() -> None:
+            self.learn(w for _, words in waiting for w in words)
+            for i, words in waiting:
+                totals[i] += sum(map(self.__getitem__, words))
+            waiting.clear()
+
+        for i, text in enumerate(texts):
+            known, new = self.look_up(text)
+            totals.append(known)
+            if new:
+                waiting.append((i, new))
+                size += len(new)
+            if size >= together:
+                finish()
+                size = 0
+        finish()
+        return totals
+
+    def count(self, text: str | None) -> int:
+        return self.counts([text])[0]
 
     def pieces(self, text: str, start: int, end: int) -> list[tuple[int, int, int]]:
         """(first character, end, piece id) of each piece of text[start:end]."""
@@ -125,7 +152,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", window: int
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = remembered_counts(model, window)
         for batch in batches:
-            yield pd.Series([counter.count(t) for t in batch], dtype="int64")
+            yield pd.Series(counter.counts(batch), dtype="int64")
 
     return docs.withColumn("n_tokens", counts(F.col(text)))
 

@@ -50,6 +50,24 @@ def test_token_counts_equal_the_library(docs, texts):
     assert [r.n_tokens for r in sorted(counted)] == [len(counter.encoder.encode(t or "")) for t in texts]
 
 
+def test_new_words_of_many_texts_are_encoded_together():
+    class Encoder:
+        def __init__(self, encoder):
+            self.encoder, self.calls = encoder, 0
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return self.encoder.encode(*args, **options)
+
+    counter = token_counts.PieceCounter(token_counts.read_model(None, "piece_bpe_32k.model"), remembered=500)
+    rng = random.Random(2)
+    texts = [None, "", " ", "  two  spaces "] + ["".join(rng.choices("abc  \n", k=60)) for _ in range(1_000)]
+    expected = [len(counter.encoder.encode(t or "")) for t in texts]
+    counter.encoder = Encoder(counter.encoder)
+    assert counter.counts(texts) == expected and counter.encoder.calls < 10
+    assert counter.counts(texts, together=50) == expected  # the memory overflows many times
+
+
 def test_packing_keeps_every_id_and_wastes_no_sequence(docs, texts):
     definition = token_counts.read_model(None, "word_bpe_49k.json").decode()
     library = WordIds(definition).tokenizer
